@@ -14,6 +14,7 @@ from velostat.functions.dates import month_abbrev, month_start
 from velostat.functions.formats import percent_digits, percent_text, with_dollar_text
 from velostat.functions.numeric import safe_ln, safe_sqrt
 from velostat.operators.periods import first_value, linear_trend, period_change, running_sum
+from velostat.plans.wide import VALID_LINES_CTE as _V
 from velostat.plans.wide import valid_current_lines
 
 # ---------------------------------------------------------------------------------------------
@@ -279,3 +280,170 @@ def customer_preference_split(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("road_share") == 0.5, "Even")
     )
     return agg.withColumn("preference", pref)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
+
+
+def _percent_text_sql(table: str, value: str) -> str:
+    """SQL pieces that give ``{value}_txt`` over ``table`` with digits chosen over the column."""
+    return f"""
+, pv AS (SELECT DISTINCT {value} * 100 AS x FROM {table} WHERE {value} IS NOT NULL AND NOT isnan({value})),
+pg AS (SELECT min(x - lx) AS gap FROM (SELECT x, lag(x) OVER (ORDER BY x) AS lx FROM pv)),
+pe AS (SELECT CASE WHEN gap IS NULL OR gap < 1.5e-8 THEN NULL ELSE CAST(floor(log10(gap)) - 1 AS INTEGER) END AS ex FROM pg),
+pd AS (SELECT CASE WHEN ex IS NULL THEN 0
+                   WHEN (SELECT max(abs(round_even(x / pow(10, ex), 0)) % 10) FROM pv) = 0 THEN -least(ex + 1, 0)
+                   ELSE -least(ex, 0) END AS d FROM pe)"""
+
+
+def _fmt(expr: str, digits: str, sep: str) -> str:
+    cases = " ".join(
+        f"WHEN {digits} = {d} THEN replace(format('{{:,.{d}f}}', abs(round_even({expr}, {d}))), ',', '{sep}')"
+        for d in range(0, 9)
+    )
+    return f"(CASE {cases} END)"
+
+
+def _percent_column(expr: str) -> str:
+    x = f"({expr}) * 100"
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL ELSE "
+        f"(CASE WHEN round_even({x}, pd.d) < 0 THEN '-' ELSE '' END) || {_fmt(x, 'pd.d', ' ')} || '%' END"
+    )
+
+
+TOTAL_REVENUE_SQL = _V + "\nSELECT COALESCE(SUM(total_price), 0.0) AS revenue FROM v"
+MEAN_LINE_VALUE_SQL = _V + "\nSELECT AVG(total_price) AS mean_total_price FROM v"
+LINE_VALUE_TRANSFORMS_SQL = _V + """
+SELECT order_id, order_line, total_price,
+       CASE WHEN total_price > 0 THEN ln(total_price) END AS total_price_log,
+       CASE WHEN total_price >= 0 THEN sqrt(total_price) END AS total_price_sqrt
+FROM v"""
+REVENUE_BY_CATEGORY_1_SQL = _V + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category_1 ASC NULLS LAST) AS INTEGER) AS position,
+       category_1, revenue
+FROM (SELECT category_1, SUM(total_price) AS revenue FROM v GROUP BY category_1)"""
+REVENUE_BY_CATEGORY_FRAME_SQL = _V + """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, category_1 ASC NULLS LAST, category_2 ASC NULLS LAST,
+                                        frame_material ASC NULLS LAST) AS INTEGER) AS position,
+       category_1, category_2, frame_material, revenue
+FROM (SELECT category_1, category_2, frame_material, SUM(total_price) AS revenue FROM v GROUP BY ALL)"""
+REVENUE_BY_SUBCATEGORY_SQL = _V + """
+SELECT category_2,
+       CAST(CASE WHEN category_2 IS NOT NULL THEN
+            row_number() OVER (PARTITION BY category_2 IS NULL ORDER BY revenue DESC, category_2) END AS INTEGER) AS level,
+       revenue
+FROM (SELECT category_2, SUM(total_price) AS revenue FROM v GROUP BY category_2)"""
+DISTINCT_CATEGORY_PAIRS_SQL = _V + "\nSELECT DISTINCT category_1, category_2 FROM v"
+DISTINCT_CATEGORY_VALUES_SQL = _V + """
+SELECT DISTINCT 'category_1' AS column_name, category_1 AS value FROM v
+UNION SELECT DISTINCT 'category_2', category_2 FROM v
+UNION SELECT DISTINCT 'frame_material', frame_material FROM v"""
+LINES_IN_SUBCATEGORIES_SQL = _V + "\nSELECT * FROM v WHERE category_2 IN ('Over Mountain', 'Trail', 'Endurance Road')"
+NUMERIC_COLUMNS_SQL = _V + "\nSELECT order_id, customer_id, product_id, order_line, quantity, price, total_price FROM v"
+TABLE_STRUCTURE_SQL = _V + """
+SELECT t.position, t.column_name, t.data_type, c.row_count
+FROM (VALUES (1, 'order_date', 'date'), (2, 'order_id', 'bigint'), (3, 'customer_id', 'bigint'),
+             (4, 'product_id', 'bigint'), (5, 'order_line', 'bigint'), (6, 'quantity', 'double'),
+             (7, 'price', 'double'), (8, 'total_price', 'double'), (9, 'model', 'string'),
+             (10, 'category_1', 'string'), (11, 'category_2', 'string'), (12, 'frame_material', 'string'),
+             (13, 'bikeshop_name', 'string'), (14, 'city', 'string'), (15, 'state', 'string'))
+     AS t(position, column_name, data_type)
+JOIN (SELECT count(*) AS row_count FROM v) c ON TRUE"""
+SALES_BY_YEAR_SQL = _V + "\nSELECT CAST(year(order_date) AS INTEGER) AS year, SUM(total_price) AS sales FROM v GROUP BY 1"
+SALES_BY_YEAR_MONTH_SQL = _V + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, strftime(min(order_date), '%b') AS month,
+       CAST(month(order_date) AS INTEGER) AS month_num, SUM(total_price) AS sales
+FROM v GROUP BY year(order_date), month(order_date)"""
+SALES_BY_MONTH_SQL = _V + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS year_month, SUM(total_price) AS sales FROM v GROUP BY 1"""
+MONTHLY_SALES_BY_CATEGORY_SQL = _V + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS year_month, category_1, SUM(total_price) AS sales
+FROM v GROUP BY 1, 2"""
+
+
+def _change_sql(periods: str, order: str, by: str = "") -> str:
+    part = f"PARTITION BY {by} " if by else ""
+    return f"""
+, p AS ({periods}),
+c AS (SELECT *, COALESCE(lag(sales) OVER ({part}ORDER BY {order}), sales) AS sales_lag_1 FROM p),
+d AS (SELECT *, sales - sales_lag_1 AS diff_1,
+             CASE WHEN sales_lag_1 = 0 THEN NULL ELSE (sales - sales_lag_1) / sales_lag_1 END AS pct_diff_1 FROM c)"""
+
+
+_YEARS = "SELECT CAST(year(order_date) AS INTEGER) AS year, SUM(total_price) AS sales FROM v GROUP BY 1"
+_MONTHS = "SELECT CAST(date_trunc('month', order_date) AS DATE) AS year_month, SUM(total_price) AS sales FROM v GROUP BY 1"
+
+YEARLY_CHANGE_SQL = (
+    _V + _change_sql(_YEARS, "year") + _percent_text_sql("d", "pct_diff_1")
+    + f"\nSELECT year, sales, sales_lag_1, diff_1, pct_diff_1, {_percent_column('pct_diff_1')} AS pct_diff_1_chr FROM d, pd"
+)
+MONTHLY_CHANGE_SQL = (
+    _V + _change_sql(_MONTHS, "year_month") + _percent_text_sql("d", "pct_diff_1")
+    + f"\nSELECT year_month, sales, sales_lag_1, diff_1, pct_diff_1, {_percent_column('pct_diff_1')} AS pct_diff_1_chr FROM d, pd"
+)
+CATEGORY_MONTHLY_CHANGE_SQL = (
+    _V
+    + _change_sql(
+        "SELECT CAST(date_trunc('month', order_date) AS DATE) AS year_month, category_1, SUM(total_price) AS sales FROM v GROUP BY 1, 2",
+        "year_month",
+        "category_1",
+    )
+    + "\nSELECT year_month, category_1, sales, sales_lag_1, diff_1, pct_diff_1 FROM d"
+)
+CUSTOMER_YEARLY_CHANGE_SQL = (
+    _V
+    + _change_sql(
+        "SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year, SUM(total_price) AS sales FROM v GROUP BY 1, 2",
+        "year",
+        "customer_id",
+    )
+    + "\nSELECT customer_id, year, sales, sales_lag_1, diff_1, pct_diff_1 FROM d"
+)
+YEARLY_SALES_VS_FIRST_YEAR_SQL = _V + f"""
+SELECT year, sales, first_value(sales) OVER (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS sales_first
+FROM ({_YEARS})"""
+YEARLY_CUMULATIVE_SALES_SQL = _V + f"""
+SELECT year, sales, SUM(sales) OVER (ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_sales
+FROM ({_YEARS})"""
+YEARLY_SALES_TREND_SQL = _V + f"""
+, y AS ({_YEARS}),
+f AS (SELECT regr_slope(sales, year) AS slope, regr_intercept(sales, year) AS intercept FROM y)
+SELECT year, sales, slope, intercept, intercept + slope * year AS fitted FROM y, f"""
+REVENUE_BY_YEAR_LABELLED_SQL = _V + f"""
+, y AS (SELECT CAST(year(order_date) AS INTEGER) AS year, SUM(total_price) AS revenue FROM v GROUP BY 1),
+dd AS (SELECT CASE WHEN max(abs(revenue * 0.000001)) <= 100000
+                    AND bool_or(revenue * 0.000001 != floor(revenue * 0.000001)) THEN 2 ELSE 0 END AS d FROM y)
+SELECT year, revenue,
+       (CASE WHEN round_even(revenue * 0.000001, dd.d) < 0 THEN '-' ELSE '' END) || '$'
+       || {_fmt('revenue * 0.000001', 'dd.d', ',')} || 'M' AS label
+FROM y, dd"""
+SALES_BY_CATEGORY_FORMATTED_SQL = _V + f"""
+, y AS (SELECT category_1 AS "Primary Category", SUM(total_price) AS "Sales" FROM v GROUP BY 1),
+dd AS (SELECT CASE WHEN max(abs("Sales")) <= 100000 AND bool_or("Sales" != floor("Sales")) THEN 2 ELSE 0 END AS d FROM y)
+SELECT "Primary Category", "Sales",
+       (CASE WHEN round_even("Sales", dd.d) < 0 THEN '-' ELSE '' END) || '$' || {_fmt('"Sales"', 'dd.d', ',')} AS "Sales1"
+FROM y, dd"""
+ORDER_VALUE_SQL = _V + """
+SELECT order_id, SUM(quantity) AS total_quantity, SUM(total_price) AS total_price FROM v GROUP BY order_id"""
+REVENUE_BY_STATE_SQL = _V + """
+SELECT state, SUM(total_price) AS revenue, count(DISTINCT customer_id) AS shops FROM v GROUP BY state"""
+SHOP_ORDER_SUMMARY_SQL = _V + """
+SELECT customer_id, any_value(bikeshop_name) AS bikeshop_name, count(DISTINCT order_id) AS orders,
+       count(*) AS lines, SUM(quantity) AS total_quantity, SUM(total_price) AS revenue,
+       SUM(total_price) / count(DISTINCT order_id) AS avg_order_value
+FROM v GROUP BY customer_id"""
+SHOP_FIRST_LAST_ORDER_SQL = _V + """
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT date_trunc('month', order_date)) AS active_months
+FROM v GROUP BY customer_id"""
+CUSTOMER_PREFERENCE_SPLIT_SQL = _V + """
+, s AS (SELECT bikeshop_name,
+               SUM(CASE WHEN category_1 = 'Road' THEN quantity ELSE 0 END) AS road_qty,
+               SUM(CASE WHEN category_1 = 'Mountain' THEN quantity ELSE 0 END) AS mountain_qty
+        FROM v GROUP BY bikeshop_name),
+r AS (SELECT *, CASE WHEN road_qty + mountain_qty = 0 THEN NULL ELSE road_qty / (road_qty + mountain_qty) END AS road_share FROM s)
+SELECT *, CASE WHEN road_share > 0.5 THEN 'Road' WHEN road_share < 0.5 THEN 'Mountain'
+               WHEN road_share = 0.5 THEN 'Even' END AS preference
+FROM r"""

@@ -46,3 +46,35 @@ def write_wide_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 def wrangle_orderlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and verify the wide table in a new folder of the work area; return it."""
     return write_wide_table(spark, data_dir, run_dir(spark, "wide_table"))
+
+
+# Reference SQL (DuckDB) for the wide table, used by the tests as an independent statement of
+# what the table holds. Other reports' SQL starts from this common table expression ``v``.
+CURRENT_VERSIONS_CTE = """
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, order_line
+                                 ORDER BY loaded_at DESC, source_file DESC, row_index DESC) AS rn
+    FROM orderlines WHERE order_id IS NOT NULL AND order_line IS NOT NULL) t
+  WHERE rn = 1)"""
+
+VALID_LINES_CTE = (
+    "WITH"
+    + CURRENT_VERSIONS_CTE
+    + """,
+v AS (
+  SELECT CAST(c.order_date AS DATE) AS order_date, c.order_id, c.customer_id, c.product_id,
+         c.order_line, c.quantity, b.price, b.price * c.quantity AS total_price, b.model,
+         string_split(b.description, ' - ')[1] AS category_1,
+         string_split(b.description, ' - ')[2] AS category_2,
+         string_split(b.description, ' - ')[3] AS frame_material,
+         s.bikeshop_name,
+         string_split(s.location, ', ')[1] AS city,
+         string_split(s.location, ', ')[2] AS state
+  FROM cur c
+  JOIN bikes b ON c.product_id = b.bike_id
+  JOIN bikeshops s ON c.customer_id = s.bikeshop_id
+  WHERE c.order_date IS NOT NULL AND c.quantity IS NOT NULL AND b.price IS NOT NULL)"""
+)
+
+WRANGLE_ORDERLINES_SQL = VALID_LINES_CTE + "\nSELECT * FROM v"
