@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from velostat.functions.dates import parse_ymd
 from velostat.functions.text import fill_template, trim_whitespace
+from velostat.plans.wide import VALID_LINES_CTE as _V
 from velostat.plans.wide import valid_current_lines
 from velostat.session import run_dir
 from velostat.sources.export import typed_export
@@ -76,3 +77,57 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("match")
     )
     return joined.select("line_no", "order_id", "order_line", status.alias("status"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
+
+
+def _trimmed(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _field(c: str) -> str:
+    t = _trimmed(c)
+    return f"(CASE WHEN {t} IN ('NA', '') THEN NULL ELSE {t} END)"
+
+
+def _whole(c: str) -> str:
+    dec = f"TRY_CAST({_field(c)} AS DECIMAL(38, 6))"
+    return f"(CASE WHEN {dec} = floor({dec}) THEN TRY_CAST({dec} AS BIGINT) END)"
+
+
+def _ymd(c: str) -> str:
+    t = _trimmed(c)
+    return f"""(CASE
+      WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({t} AS DATE)
+      WHEN regexp_full_match({t}, '\\d{{4}}/\\d{{1,2}}/\\d{{1,2}}') THEN TRY_CAST(
+           regexp_extract({t}, '^(\\d{{4}})', 1) || '-' || lpad(regexp_extract({t}, '^\\d{{4}}/(\\d{{1,2}})', 1), 2, '0')
+           || '-' || lpad(regexp_extract({t}, '/(\\d{{1,2}})$', 1), 2, '0') AS DATE)
+      WHEN regexp_full_match({t}, '\\d{{8}}') THEN TRY_CAST(
+           substr({t}, 1, 4) || '-' || substr({t}, 5, 2) || '-' || substr({t}, 7, 2) AS DATE)
+    END)"""
+
+
+TYPED_EXPORT_CTE = f"""
+te AS (
+  SELECT line_no, {_whole('order_id')} AS order_id, {_whole('order_line')} AS order_line,
+         {_ymd('order_date')} AS order_date, {_field('bikeshop_name')} AS bikeshop_name,
+         {_field('model')} AS model, TRY_CAST({_field('quantity')} AS DOUBLE) AS quantity,
+         TRY_CAST({_field('total_price')} AS DOUBLE) AS total_price
+  FROM order_export)"""
+
+INGEST_ORDER_EXPORT_SQL = "WITH" + TYPED_EXPORT_CTE + "\nSELECT * FROM te"
+PARSE_EXPORT_DATES_SQL = f"SELECT line_no, order_date AS order_date_text, {_ymd('order_date')} AS order_date FROM order_export"
+PURCHASE_STATEMENTS_SQL = "WITH" + TYPED_EXPORT_CTE + """
+SELECT line_no, bikeshop_name, order_id, order_line,
+       'Order Line: ' || COALESCE(CAST(order_id AS VARCHAR), 'NA') || '.' || COALESCE(CAST(order_line AS VARCHAR), 'NA')
+       || ' sent to Customer: ' || COALESCE(upper(bikeshop_name), 'NA') AS purchase_statement
+FROM te"""
+EXPORT_RECONCILIATION_SQL = _V + "," + TYPED_EXPORT_CTE + """
+SELECT te.line_no, te.order_id, te.order_line,
+       CASE WHEN te.order_id IS NULL OR te.order_line IS NULL THEN 'unparsable'
+            WHEN v.order_id IS NULL THEN 'missing'
+            WHEN te.quantity IS NULL OR te.quantity != v.quantity THEN 'quantity differs'
+            ELSE 'match' END AS status
+FROM te LEFT JOIN v ON te.order_id = v.order_id AND te.order_line = v.order_line"""

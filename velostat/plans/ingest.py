@@ -37,3 +37,23 @@ def ingest_order_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_files(
         spark, read_orderlines(spark, data_dir), read_bikes(spark, data_dir), read_bikeshops(spark, data_dir), out
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
+
+INGEST_BIKES_SQL = """
+SELECT *, model IS NOT NULL AND description IS NOT NULL AND price IS NOT NULL AS is_complete FROM bikes"""
+INGEST_BIKESHOPS_SQL = """
+SELECT *, bikeshop_name IS NOT NULL AND location IS NOT NULL AS is_complete FROM bikeshops"""
+INGEST_ORDER_WORKBOOKS_SQL = """
+WITH r AS (
+  SELECT o.*, (o.order_id IS NULL OR o.order_line IS NULL OR o.order_date IS NULL OR o.customer_id IS NULL
+               OR o.product_id IS NULL OR o.quantity IS NULL OR b.bike_id IS NULL OR s.bikeshop_id IS NULL) AS rejected
+  FROM orderlines o LEFT JOIN bikes b ON o.product_id = b.bike_id LEFT JOIN bikeshops s ON o.customer_id = s.bikeshop_id),
+d AS (SELECT source_file, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM orderlines) GROUP BY source_file)
+SELECT r.source_file, max(loaded_at) AS loaded_at, count(*) AS rows_read, any_value(d.distinct_rows) AS distinct_rows,
+       SUM(CASE WHEN rejected THEN 1 ELSE 0 END) AS rejected_rows,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM r JOIN d ON r.source_file = d.source_file
+GROUP BY r.source_file"""

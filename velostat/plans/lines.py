@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from velostat.operators.ordinal import exact_quantiles, global_ntile
 from velostat.plans.sales import order_value_of
+from velostat.plans.wide import VALID_LINES_CTE as _V
 from velostat.plans.wide import valid_current_lines
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -57,3 +58,27 @@ def approx_line_value_quartiles(spark: SparkSession, data_dir: str, accuracy: in
     return v.agg(q.alias("_q")).select(
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
+
+LINE_VALUE_QUARTILES_SQL = _V + """
+SELECT quantile_cont(total_price, 0.25) AS q25, quantile_cont(total_price, 0.5) AS q50,
+       quantile_cont(total_price, 0.75) AS q75
+FROM v"""
+LINE_VALUE_BANDS_SQL = _V + """
+, q AS (SELECT quantile_cont(total_price, 0.25) AS q25, quantile_cont(total_price, 0.75) AS q75 FROM v)
+SELECT order_id, order_line, total_price,
+       CASE WHEN total_price > q75 THEN 'High' WHEN total_price > q25 THEN 'Medium' ELSE 'Low' END AS band
+FROM v, q"""
+ORDER_SIZE_BANDS_SQL = _V + """
+, o AS (SELECT order_id, SUM(quantity) AS total_quantity, SUM(total_price) AS total_price FROM v GROUP BY order_id),
+q AS (SELECT quantile_cont(total_price, 0.25) AS q25, quantile_cont(total_price, 0.75) AS q75 FROM o)
+SELECT order_id, total_quantity, total_price,
+       CASE WHEN total_price > q75 THEN 'High' WHEN total_price > q25 THEN 'Medium' ELSE 'Low' END AS band
+FROM o, q"""
+LINE_VALUE_TILES_SQL = _V + """
+SELECT order_id, order_line, total_price,
+       CAST(ntile(3) OVER (ORDER BY total_price, order_id, order_line) AS INTEGER) AS tile
+FROM v"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from velostat.functions.dates import month_number
 from velostat.operators.joins import broadcast_if_small
 from velostat.operators.orderlines import KEY, ORDERLINE_COLUMNS, has_key, rejected_lines
+from velostat.plans.wide import CURRENT_VERSIONS_CTE
 from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines
 
 
@@ -111,3 +112,56 @@ def _stack_checks(raw: DataFrame, counts: DataFrame, resent: DataFrame) -> DataF
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.groupBy("check_name").agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("row_count"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
+
+_MONTHS_LATE = (
+    "CAST((12 * year(loaded_at) + month(loaded_at)) - (12 * year(order_date) + month(order_date)) - 1 AS INTEGER)"
+)
+DUPLICATE_ORDERLINES_SQL = """
+SELECT source_file, row_index, order_id, order_line, copies FROM (
+  SELECT source_file, row_index, order_id, order_line, order_date, customer_id, product_id, quantity, loaded_at,
+         count(*) AS copies
+  FROM orderlines
+  GROUP BY source_file, row_index, order_id, order_line, order_date, customer_id, product_id, quantity, loaded_at
+  HAVING count(*) > 1)"""
+LATE_ORDERLINES_SQL = f"""
+SELECT source_file, row_index, order_id, order_line, order_date, loaded_at, {_MONTHS_LATE} AS months_late
+FROM (SELECT DISTINCT * FROM orderlines)
+WHERE order_date IS NOT NULL AND {_MONTHS_LATE} >= 1"""
+ORDERLINE_REJECTS_SQL = "WITH" + CURRENT_VERSIONS_CTE + """,
+nk AS (SELECT DISTINCT source_file, row_index, order_id, order_line, order_date, customer_id, product_id,
+              quantity, loaded_at
+       FROM orderlines WHERE order_id IS NULL OR order_line IS NULL),
+rc AS (SELECT c.source_file, c.row_index, c.order_id, c.order_line,
+              CASE WHEN c.order_date IS NULL THEN 'null order_date'
+                   WHEN c.quantity IS NULL THEN 'null quantity'
+                   WHEN c.customer_id IS NULL THEN 'null customer_id'
+                   WHEN s.bikeshop_id IS NULL THEN 'unknown customer'
+                   WHEN c.product_id IS NULL THEN 'null product_id'
+                   WHEN b.bike_id IS NULL THEN 'unknown product'
+                   WHEN b.price IS NULL THEN 'null price' END AS reason
+       FROM cur c LEFT JOIN bikes b ON c.product_id = b.bike_id LEFT JOIN bikeshops s ON c.customer_id = s.bikeshop_id)
+SELECT source_file, row_index, order_id, order_line, 'null key' AS reason FROM nk
+UNION ALL SELECT * FROM rc WHERE reason IS NOT NULL"""
+ORDERLINE_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM orderlines),
+f AS (SELECT d.*, s.bikeshop_id AS shop, b.bike_id AS bike FROM d
+      LEFT JOIN bikeshops s ON d.customer_id = s.bikeshop_id LEFT JOIN bikes b ON d.product_id = b.bike_id)
+SELECT * FROM (VALUES
+  ('raw_rows', (SELECT count(*) FROM orderlines)),
+  ('repeated_rows', (SELECT count(*) FROM orderlines) - (SELECT count(*) FROM d)),
+  ('resent_keys', (SELECT count(*) FROM (SELECT order_id, order_line FROM d
+                                         WHERE order_id IS NOT NULL AND order_line IS NOT NULL
+                                         GROUP BY ALL HAVING count(*) > 1))),
+  ('null_order_date', (SELECT count(*) FROM d WHERE order_date IS NULL)),
+  ('null_customer_id', (SELECT count(*) FROM d WHERE customer_id IS NULL)),
+  ('null_product_id', (SELECT count(*) FROM d WHERE product_id IS NULL)),
+  ('null_quantity', (SELECT count(*) FROM d WHERE quantity IS NULL)),
+  ('negative_quantity', (SELECT count(*) FROM d WHERE quantity < 0)),
+  ('unknown_customer', (SELECT count(*) FROM f WHERE customer_id IS NOT NULL AND shop IS NULL)),
+  ('unknown_product', (SELECT count(*) FROM f WHERE product_id IS NOT NULL AND bike IS NULL)),
+  ('late_rows', (SELECT count(*) FROM d WHERE order_date IS NOT NULL AND {_MONTHS_LATE} >= 1))
+) AS t(check_name, row_count)"""
