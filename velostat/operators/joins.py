@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 # Dimension rows that may be shipped to every executor; about 100 bytes each.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Results of size checks, by plan and input files, so one process checks each table once.
+_CHECKED: dict[tuple, bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it as is.
 
-    The check counts rows of the (dimension) table, so the broadcast size has a proven bound.
+    The check counts rows of the (dimension) table (stopping after ``max_rows + 1``), so the
+    broadcast size has a proven bound. The answer is remembered for the same plan over the same
+    input files; a new file list (new files or another path) means a new check.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def left_join(

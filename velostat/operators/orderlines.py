@@ -7,7 +7,9 @@ repeat) and re-sent in a later revision file with corrections. The *current vers
 version fails validation has no row in the wide table (an older, valid version does not come back).
 
 The current version is a per-key maximum over a struct ordered by the version fields, so exact
-repeats collapse for free and the partial aggregate runs before the shuffle.
+repeats collapse for free. Keys are nearly unique (a line has one row unless repeated or re-sent),
+so a map-side partial aggregate would barely shrink the data; the rows are hash-partitioned by key
+first and the aggregate runs entirely in the reducers, in parallel however the input is split.
 """
 
 from __future__ import annotations
@@ -77,7 +79,8 @@ def current_versions(orderlines: DataFrame, extra: list[str] | None = None) -> D
     aggs = [latest]
     if extra and "versions" in extra:
         aggs.append(F.count_distinct(*VERSION_ORDER).alias("versions"))
-    grouped = orderlines.where(has_key(orderlines)).groupBy(*KEY).agg(*aggs)
+    keyed = orderlines.where(has_key(orderlines)).repartition(*KEY)
+    grouped = keyed.groupBy(*KEY).agg(*aggs)
     cols = [F.col(f"_v.{c}").alias(c) if c not in KEY else F.col(c) for c in ORDERLINE_COLUMNS]
     if extra and "versions" in extra:
         cols.append(F.col("versions"))
