@@ -54,7 +54,7 @@ def test_split_and_text_helpers(spark):
     df = spark.createDataFrame([("\t Bad  Habit  ", "Bad "), ("abc", ""), ("abc", None)], "s string, n string")
     rows = df.select(trim_whitespace("s").alias("t"), remove_first(F.col("s"), F.col("n")).alias("r")).collect()
     assert rows[0].t == "Bad  Habit"
-    assert rows[0].r == "\t  Habit  ".replace("\t  ", "\t ") or rows[0].r is not None
+    assert rows[0].r == "\t  Habit  "
     assert rows[1].r == "abc" and rows[2].r is None
 
 
