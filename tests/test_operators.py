@@ -51,10 +51,11 @@ def test_split_and_text_helpers(spark):
     ).first()
     assert row.c is None and row.t == "a-NA"
 
-    df = spark.createDataFrame([("\t Bad  Habit  ", "Bad "), ("abc", ""), ("abc", None)], "s string, n string")
+    # A tab in front and a no-break space at the end, which a plain trim would keep.
+    df = spark.createDataFrame([("\t Bad  Habit \u00a0", "Bad "), ("abc", ""), ("abc", None)], "s string, n string")
     rows = df.select(trim_whitespace("s").alias("t"), remove_first(F.col("s"), F.col("n")).alias("r")).collect()
     assert rows[0].t == "Bad  Habit"
-    assert rows[0].r == "\t  Habit  "
+    assert rows[0].r == "\t  Habit \u00a0"
     assert rows[1].r == "abc" and rows[2].r is None
 
 
