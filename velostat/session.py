@@ -71,3 +71,22 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder for one run of a job; never shared with another run."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed where Python functions run on
+    executors, such as stateful streaming). Zipped once per application and added with
+    ``addPyFile``, the standard way to ship code to a cluster."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="velostat-pkg-"), "velostat")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="velostat")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
