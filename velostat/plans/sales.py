@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat.functions.dates import month_abbrev, month_start
-from velostat.functions.formats import percent_digits, percent_text, with_dollar_text
+from velostat.functions.formats import with_dollar_text, with_percent_text
 from velostat.functions.numeric import safe_ln, safe_sqrt
 from velostat.operators.periods import first_value, linear_trend, period_change, running_sum
 from velostat.plans.wide import VALID_LINES_CTE as _V
@@ -167,7 +167,7 @@ def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_pct_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("pct_diff_1_chr", percent_text("pct_diff_1", percent_digits(df, "pct_diff_1")))
+    return with_percent_text(df, "pct_diff_1", "pct_diff_1_chr")
 
 
 def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
