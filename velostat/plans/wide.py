@@ -12,10 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostat.operators.orderlines import KEY, NULL_KEY, rejected_lines, wide_table
+from velostat.operators.orderlines import (
+    NULL_KEY,
+    current_versions,
+    null_key_rows,
+    valid_lines,
+    wide_table,
+    with_reject_reason,
+)
 from velostat.session import run_dir
 from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines
 
+REJECT_COLUMNS = ["source_file", "row_index", "order_id", "order_line", "reason"]
+
 
 def valid_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table computed from the delivered tables in ``data_dir`` (lazy, nothing written)."""
@@ -25,17 +34,23 @@ def valid_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_wide_table(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the wide table and the rejected rows as Parquet below ``out_dir``; return the table.
 
-    The written table is read back and checked: its rows plus the rejected current versions must
-    account for every non-null key of the delivered order lines.
+    The current versions are written first and both outputs are derived from that table, so the
+    versioning shuffle runs once and the lineage is cut there. The written table is read back and
+    checked: its rows plus the rejected current versions must account for every current version.
     """
     orderlines = read_orderlines(spark, data_dir)
     bikes, shops = read_bikes(spark, data_dir), read_bikeshops(spark, data_dir)
+    current_path = os.path.join(out_dir, "current_versions")
     wide_path, rejects_path = os.path.join(out_dir, "wide"), os.path.join(out_dir, "rejects")
-    wide_table(orderlines, bikes, shops).write.mode("errorifexists").parquet(wide_path)
-    rejected_lines(orderlines, bikes, shops).write.mode("errorifexists").parquet(rejects_path)
+    current_versions(orderlines).write.mode("errorifexists").parquet(current_path)
+    current = spark.read.parquet(current_path)
+    valid_lines(current, bikes, shops).write.mode("errorifexists").parquet(wide_path)
+    null_keys = null_key_rows(orderlines).select(*REJECT_COLUMNS[:-1], F.lit(NULL_KEY).alias("reason"))
+    failed = with_reject_reason(current, bikes, shops).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    null_keys.unionByName(failed).write.mode("errorifexists").parquet(rejects_path)
     written = spark.read.parquet(wide_path)
     rejected = spark.read.parquet(rejects_path)
-    keys = orderlines.where(F.col("order_id").isNotNull() & F.col("order_line").isNotNull()).select(*KEY).distinct().count()
+    keys = current.count()
     wide_rows = written.count()
     rejected_keys = rejected.where(F.col("reason") != NULL_KEY).count()
     if wide_rows + rejected_keys != keys:
