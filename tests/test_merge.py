@@ -84,3 +84,18 @@ def test_ingest_files_skips_loaded_files(spark, tmp_path):
     assert first["f1_rev1.xlsx"].rejected_rows == 1
     second = {r.source_file: r for r in ingest_files(spark, delivered, bikes, shops, out).collect()}
     assert first == second
+
+
+def test_catalog_load_fails_on_bad_keys(spark, tmp_path):
+    import pytest
+
+    from velostat.sources.catalog import LoadError, check_unique_key
+
+    # Made-up catalog rows with a repeated id, then with a missing id.
+    repeated = spark.createDataFrame([(1, "A", "x - y - z", 1.0), (1, "B", "x - y - z", 2.0)], BIKES_SCHEMA)
+    with pytest.raises(LoadError):
+        check_unique_key(repeated, "bike_id")
+    missing = spark.createDataFrame([(None, "A", "x - y - z", 1.0)], BIKES_SCHEMA)
+    with pytest.raises(LoadError):
+        check_unique_key(missing, "bike_id")
+    check_unique_key(spark.createDataFrame([(1, None, None, None)], BIKES_SCHEMA), "bike_id")
