@@ -59,23 +59,25 @@ QUALITY_CHECKS = [
 def orderline_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per check with the number of rows (or keys) it finds; zero when clean.
 
-    Repeats are counted over the raw rows; every other check over distinct rows. All checks over
-    distinct rows are conditional counts of a single aggregate. Re-sent keys are non-null
-    ``(order_id, order_line)`` pairs with more than one distinct row.
+    One shuffle groups the raw rows into distinct rows with their number of copies; every check
+    over distinct rows, and the raw and repeated counts, come from a single aggregate of that
+    table. Re-sent keys are non-null ``(order_id, order_line)`` pairs with more than one distinct
+    row, counted from the same distinct rows.
     """
     ol = read_orderlines(spark, data_dir)
-    distinct = ol.distinct()
+    copies = ol.groupBy(*ORDERLINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     shops = broadcast_if_small(read_bikeshops(spark, data_dir).select(F.col("bikeshop_id").alias("_shop")))
     bikes = broadcast_if_small(read_bikes(spark, data_dir).select(F.col("bike_id").alias("_bike")))
-    flagged = distinct.join(shops, distinct["customer_id"] == F.col("_shop"), "left").join(
-        bikes, distinct["product_id"] == F.col("_bike"), "left"
+    flagged = copies.join(shops, copies["customer_id"] == F.col("_shop"), "left").join(
+        bikes, copies["product_id"] == F.col("_bike"), "left"
     )
 
     def n(cond) -> F.Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
     counts = flagged.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("_copies").cast("long").alias("raw_rows"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         n(F.col("order_date").isNull()).alias("null_order_date"),
         n(F.col("customer_id").isNull()).alias("null_customer_id"),
         n(F.col("product_id").isNull()).alias("null_product_id"),
@@ -85,33 +87,19 @@ def orderline_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n(F.col("product_id").isNotNull() & F.col("_bike").isNull()).alias("unknown_product"),
         n(F.col("order_date").isNotNull() & (months_late() >= 1)).alias("late_rows"),
     )
-    raw = ol.agg(F.count(F.lit(1)).alias("raw_rows"))
+    names = [c for c in QUALITY_CHECKS if c != "resent_keys"]
+    stacked = counts.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).alias("row_count")) for c in names]))
+    )
     resent = (
-        distinct.where(has_key(distinct)).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") > 1).agg(F.count(F.lit(1)).alias("resent_keys"))
+        copies.where(has_key(copies))
+        .groupBy(*KEY)
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .where(F.col("_versions") > 1)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("resent_keys").alias("check_name"), F.col("row_count").cast("long"))
     )
-    return _stack_checks(raw, counts, resent)
-
-
-def _stack_checks(raw: DataFrame, counts: DataFrame, resent: DataFrame) -> DataFrame:
-    """Turn the three one-row aggregates into one row per check.
-
-    Each aggregate contributes (check, count) rows; ``repeated_rows`` is the raw count plus the
-    negated distinct count, summed per check, so no join of the one-row tables is needed.
-    """
-    def entry(df: DataFrame, name: str, value) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"), value.cast("long").alias("row_count"))
-
-    parts = [
-        entry(raw, "raw_rows", F.col("raw_rows")),
-        entry(raw, "repeated_rows", F.col("raw_rows")),
-        entry(counts, "repeated_rows", -F.col("distinct_rows")),
-        entry(resent, "resent_keys", F.col("resent_keys")),
-    ]
-    parts += [entry(counts, name, F.col(name)) for name in QUALITY_CHECKS[3:]]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("check_name").agg(F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("row_count"))
+    return stacked.select("check_name", F.col("row_count").cast("long")).unionByName(resent)
 
 
 # ---------------------------------------------------------------------------------------------
