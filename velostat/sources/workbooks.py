@@ -6,8 +6,9 @@ and the file's load time (``loaded_at``). A load run:
 1. skips files already recorded in the load log (so a restart or a repeated delivery changes
    nothing);
 2. checks every new row and gives a rejected row the first reason it fails;
-3. writes accepted rows to the raw table and rejected rows to the quarantine, both into a folder
-   of their own for this run (``batch=<id>``);
+3. writes the checked rows once, into a folder of their own for this run (``batch=<id>``) and split
+   by ``accepted``: accepted rows form the raw table, rejected rows with their reason the
+   quarantine;
 4. appends one log row per file, naming the run's batch. The log append is the commit: readers
    take only batches that the log names, so a run that stopped half-way leaves nothing visible
    and its files are simply loaded again.
@@ -53,11 +54,12 @@ def load_log(spark: SparkSession, out_dir: str) -> DataFrame | None:
 def committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     """Rows of ``table`` (``raw`` or ``quarantine``) from batches the load log names."""
     log = load_log(spark, out_dir)
-    rows = _read_or_none(spark, os.path.join(out_dir, table))
+    rows = _read_or_none(spark, os.path.join(out_dir, "rows"))
     if log is None or rows is None:
         return None
     batches = broadcast_if_small(log.select("batch").distinct())
-    return rows.join(batches, "batch", "left_semi")
+    kept = rows.join(batches, "batch", "left_semi").where(F.col("accepted") == (table == "raw"))
+    return kept.drop("accepted", *(["reason"] if table == "raw" else []))
 
 
 def reject_reason() -> Column:
@@ -84,15 +86,22 @@ def ingest_files(
     new = delivered.select(*ORDERLINE_COLUMNS)
     if log is not None:
         new = new.join(broadcast_if_small(log.select("source_file").distinct()), "source_file", "left_anti")
+        if new.isEmpty():
+            return log.select(*LOG_COLUMNS)
     product = broadcast_if_small(bikes.select(F.col("bike_id").alias("_bike")))
     shop = broadcast_if_small(bikeshops.select(F.col("bikeshop_id").alias("_shop")))
     checked = new.join(product, new["product_id"] == F.col("_bike"), "left").join(
         shop, new["customer_id"] == F.col("_shop"), "left"
     )
     reason = reject_reason()
-    batch = uuid.uuid4().hex
-    flagged = checked.select(*ORDERLINE_COLUMNS, reason.alias("reason"), F.lit(batch).alias("batch"))
-    summary = flagged.groupBy("source_file").agg(
+    batch = "b" + uuid.uuid4().hex  # a letter first, so partition discovery keeps it text
+    flagged = checked.select(
+        *ORDERLINE_COLUMNS, reason.alias("reason"), reason.isNull().alias("accepted"), F.lit(batch).alias("batch")
+    )
+    rows_path = os.path.join(out_dir, "rows")
+    flagged.write.mode("append").partitionBy("batch", "accepted").parquet(rows_path)
+    written = spark.read.parquet(rows_path).where(F.col("batch") == batch)
+    summary = written.groupBy("source_file").agg(
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows_read"),
         F.count_distinct(F.struct(*ORDERLINE_COLUMNS)).alias("distinct_rows"),
@@ -100,11 +109,5 @@ def ingest_files(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
-    flagged.where(F.col("reason").isNull()).drop("reason").write.mode("append").partitionBy("batch").parquet(
-        os.path.join(out_dir, "raw")
-    )
-    flagged.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("batch").parquet(
-        os.path.join(out_dir, "quarantine")
-    )
     summary.withColumn("batch", F.lit(batch)).write.mode("append").parquet(os.path.join(out_dir, "load_log"))
     return load_log(spark, out_dir).select(*LOG_COLUMNS)
