@@ -99,3 +99,18 @@ def test_catalog_load_fails_on_bad_keys(spark, tmp_path):
     with pytest.raises(LoadError):
         check_unique_key(missing, "bike_id")
     check_unique_key(spark.createDataFrame([(1, None, None, None)], BIKES_SCHEMA), "bike_id")
+
+
+def test_catalog_reports_on_a_tiny_catalog(spark, tmp_path):
+    from velostat.plans import catalog
+
+    # A made-up catalog of three products, one without a price.
+    rows = [(3, "Gamma", "Road - Trail - Carbon", 500.0), (1, "Alpha", None, 900.0), (2, "Beta", "x", None)]
+    spark.createDataFrame(rows, BIKES_SCHEMA).write.parquet(str(tmp_path / "bikes.parquet"))
+    folder = str(tmp_path)
+    tail = [(r.position, r.bike_id) for r in catalog.cheapest_five_bikes(spark, folder).orderBy("position").collect()]
+    assert tail == [(1, 1), (2, 3)]
+    listed = [(r.position, r.bike_id) for r in catalog.bike_price_list(spark, folder).orderBy("position").collect()]
+    assert listed == [(1, 1), (2, 3), (3, 2)]
+    assert [r.bike_id for r in catalog.bikes_above_mean_price(spark, folder).collect()] == [1]
+    assert [r.bike_id for r in catalog.catalog_head(spark, folder, n=2).collect()] == [1, 2]
