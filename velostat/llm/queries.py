@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velostat.llm.bin_completion import pack_documents
 from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
+from velostat.llm.simhash import near_duplicates
 from velostat.llm.token_counts import count_tokens
 
 
@@ -29,3 +30,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in the fewest sequences of 2048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), default_tokenizer())
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: four-word shingles, at most four differing bits."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
