@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from velostat.llm.bin_completion import pack_documents
+from velostat.llm.contamination import find_leaks
 from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
+from velostat.llm.line_dedup import drop_repeated_lines
 from velostat.llm.simhash import near_duplicates
 from velostat.llm.token_counts import count_tokens
 
@@ -35,3 +37,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document: four-word shingles, at most four differing bits."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the document's id."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines of 20 or more characters that come within two edits of an earlier one."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"))
