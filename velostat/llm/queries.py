@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velostat.llm.bin_completion import pack_documents
 from velostat.llm.contamination import find_leaks
 from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
 from velostat.llm.line_dedup import drop_repeated_lines
+from velostat.llm.quality import fit_quality, score_quality
 from velostat.llm.simhash import near_duplicates
 from velostat.llm.token_counts import count_tokens
 
@@ -47,3 +49,11 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without lines of 20 or more characters that come within two edits of an earlier one."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document. A third of the ids, by checksum, is never used for training."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_quality(documents.select("doc_id", "text"), fit_quality(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
