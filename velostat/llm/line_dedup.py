@@ -16,39 +16,55 @@ from pyspark.sql import functions as F
 
 from velostat.session import ensure_checkpoint_dir
 
+KEY_CHARS = 32
 BROADCAST_ROWS = 500_000  # two or three whole numbers each
 
 
-def _segment(length: Column, segments: int, k: int) -> tuple[Column, Column]:
+def _segment(length: Column, segments: int, k: Column) -> tuple[Column, Column]:
     """Start (from 0) and size of segment ``k`` of a line: the last ones take the odd characters."""
-    size = F.floor(length / segments)
-    longer = length - size * segments  # so many segments, the last ones, are longer by one
-    before = segments - longer
+    size = F.floor(length / segments).cast("int")
+    before = segments - (length - size * segments)  # so many segments; the rest are longer by one
     return size * k + F.greatest(F.lit(0), k - before), size + (k >= before).cast("int")
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys under which a line is listed, one for each segment."""
-    keys = []
-    for k in range(edits + 1):
-        start, size = _segment(length, edits + 1, k)
-        keys.append(F.xxhash64(F.lit(k), length, F.substring(line, (start + 1).cast("int"), size.cast("int"))))
-    return F.array(*keys)
+def places_listed(edits: int) -> list[tuple[int, int, int]]:
+    """(0, segment, 0) for each segment under which a line is listed."""
+    return [(0, k, 0) for k in range(edits + 1)]
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys that a line looks up, to find each near line that is not longer than itself.
+def places_asked(edits: int) -> list[tuple[int, int, int]]:
+    """(characters less, segment, shift) of the substrings that a line looks up, to find each near line
+    that is not longer than itself.
 
     Of two near lines some segment matches with at most k edits before it and ``edits - k`` after it,
     which leaves few places where it can stand."""
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for k in range(edits + 1):
-            start, size = _segment(other, edits + 1, k)
-            for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1):
-                keys.append(F.xxhash64(F.lit(k), other, F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))))
-    return F.array(*keys)
+    return [
+        (shorter, k, shift)
+        for shorter in range(edits + 1)
+        for k in range(edits + 1)
+        for shift in range(max(-k, shorter - (edits - k)), min(k, shorter + edits - k) + 1)
+    ]
+
+
+def keys(lines: DataFrame, edits: int, places: list[tuple[int, int, int]]) -> DataFrame:
+    """``id`` and ``key`` of each line at each place: a hash of the segment's number, the length of the
+    line that it belongs to, and its first ``KEY_CHARS`` characters.
+
+    The places where one segment may start lie close together, so a short part of the line is cut out
+    for each segment first and serves all of them."""
+    reach = 2 * edits + 1
+
+    def part_start(k: Column) -> Column:
+        return F.greatest(_segment(F.col("length"), edits + 1, k)[0] - reach, F.lit(0))
+
+    parts = [F.substring("line", part_start(F.lit(k)) + 1, F.lit(KEY_CHARS + reach + edits)) for k in range(edits + 1)]
+    cut = lines.select("id", F.length("line").alias("length"), "line").select("id", "length", F.array(*parts).alias("parts"))
+    each = F.array(*[F.struct(F.lit(a).alias("shorter"), F.lit(k).alias("k"), F.lit(b).alias("shift")) for a, k, b in places])
+    rows = cut.select("id", "length", "parts", F.explode(each).alias("at"))
+    other, k = F.col("length") - F.col("at.shorter"), F.col("at.k")
+    start, size = _segment(other, edits + 1, k)
+    text = F.substring(F.get("parts", k), start + F.col("at.shift") - part_start(k) + 1, F.least(size, F.lit(KEY_CHARS)))
+    return rows.select("id", F.xxhash64(k, other, text).alias("key"))
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -59,9 +75,7 @@ def _sized(df: DataFrame) -> DataFrame:
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``id`` and ``check`` of each distinct line that has a near, unequal line before it."""
-    length = F.length("line")
-    listed = lines.select("id", F.explode(segment_keys(F.col("line"), length, edits)).alias("key"))
-    asked = lines.select("id", F.explode(probe_keys(F.col("line"), length, edits)).alias("key"))
+    listed, asked = keys(lines, edits, places_listed(edits)), keys(lines, edits, places_asked(edits))
     owners = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     hits = _sized(asked.join(owners, "key").where("id != low or id != high").select("key", "id").distinct())
     found = _sized(listed.join(hits.select("key").distinct(), "key", "left_semi").distinct())
@@ -97,9 +111,9 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     lines = lines.where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line")).withColumn("check", F.hash("line"))
     near = _near_lines(lines, edits).withColumn("near", F.lit(True))
     place = F.struct("doc_id", "place")
-    firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     # Only lines that occur at several places, or near an earlier one, can lose an occurrence.
-    repeated = firsts.join(near, ["id", "check"], "left").where("first != last or near")
+    repeated = firsts.join(near, ["id", "check"], "left").where("n > 1 or near")
     gone = lines.select("id", "check", "doc_id", "place").join(repeated, ["id", "check"]).where(F.col("near").isNotNull() | (place != F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone")).withColumnRenamed("doc_id", "_doc")
 

@@ -12,6 +12,7 @@ from velostat.llm.contamination import find_leaks
 from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
 from velostat.llm.line_dedup import drop_repeated_lines
+from velostat.llm.prefix_forest import nearest_neighbours
 from velostat.llm.quality import fit_quality, score_quality
 from velostat.llm.simhash import near_duplicates
 from velostat.llm.token_counts import count_tokens
@@ -57,3 +58,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = score_quality(documents.select("doc_id", "text"), fit_quality(documents, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by cosine."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
