@@ -12,6 +12,7 @@ from velostat.llm.contamination import find_leaks
 from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
 from velostat.llm.line_dedup import drop_repeated_lines
+from velostat.llm.main_text import extract_main_text, fit_extractor
 from velostat.llm.prefix_forest import nearest_neighbours
 from velostat.llm.quality import fit_quality, score_quality
 from velostat.llm.simhash import near_duplicates
@@ -64,3 +65,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by cosine."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, data_dir, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"), fit_extractor(pages))
