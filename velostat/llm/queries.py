@@ -16,6 +16,7 @@ from velostat.llm.main_text import extract_main_text, fit_extractor
 from velostat.llm.prefix_forest import nearest_neighbours
 from velostat.llm.quality import fit_quality, score_quality
 from velostat.llm.simhash import near_duplicates
+from velostat.llm.substring_dedup import drop_repeated_passages
 from velostat.llm.token_counts import count_tokens
 
 
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, data_dir, "pages")
     return extract_main_text(pages.select("page_id", "url", "html"), fit_extractor(pages))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 or more words that occur earlier."""
+    return drop_repeated_passages(_table(spark, data_dir, "documents")).drop("text")
