@@ -49,14 +49,18 @@ class FMIndex:
             ones = (symbols >> bit & 1).astype(bool)
             self.levels.append(BitRanks(ones))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        #: Where each symbol starts once all levels have sorted the text.
+        self.base = np.zeros(len(self.first), np.int64)
+        present, begins = np.unique(symbols, return_index=True)
+        self.base[present] = begins
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges of each pattern with ``symbol`` put before it."""
-        start = np.zeros_like(low)
         for k, level in enumerate(self.levels):
             one = (symbol >> (len(self.levels) - 1 - k) & 1).astype(bool)
-            start, low, high = (np.where(one, level.zeros + ones, at - ones) for at in (start, low, high) for ones in (level.ones(at),))
-        return self.first[symbol] + low - start, self.first[symbol] + high - start
+            low, high = (np.where(one, level.zeros + ones, at - ones) for at in (low, high) for ones in (level.ones(at),))
+        shift = self.first[symbol] - self.base[symbol]
+        return low + shift, high + shift
 
     def earliest(self, text: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
         """For the run of ``length`` symbols at each place of ``text``, the place where it occurs first.
@@ -64,11 +68,13 @@ class FMIndex:
         A run that occurs once needs no further steps: it is its own first."""
         out = places.copy()
         at = np.arange(len(places))
-        low, high = np.zeros(len(places), np.int64), np.full(len(places), len(text), np.int64)
-        for back in range(length - 1, -1, -1):
-            low, high = self.extend(text[places[at] + back], low, high)
+        last = text[places + length - 1]
+        low, high = self.first[last], self.first[last + 1]
+        for back in range(length - 2, -2, -1):
             more = high - low > 1
             at, low, high = at[more], low[more], high[more]
+            if back >= 0:
+                low, high = self.extend(text[places[at] + back], low, high)
         if len(at):
             starts, which = np.unique(low, return_inverse=True)
             ends = np.empty_like(starts)

@@ -4,8 +4,9 @@ Every window of words is assigned to the smallest hash of the short word runs in
 windows have equal anchors, and neighbouring windows mostly share one, so a text turns into a few
 stretches with an anchor each. Only stretches whose anchor occurs more than once are looked at again:
 their words go to the shard of the anchor. A shard builds an FM-index over its stretches in corpus order
-and searches all their windows backwards; windows that occur earlier are reported as intervals. An anchor
-that is too common for one shard is taken apart: its windows are grouped by their words instead.
+and searches all their windows backwards; windows that occur earlier are reported as intervals. Stretches
+with the same words as an earlier one are covered at once. An anchor that is too common for one shard is
+taken apart: its stretches, and then the windows of those that differ, are grouped by their words.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from velostat.llm.fm_index import FMIndex
 from velostat.session import ensure_checkpoint_dir
 
-RUN = 5  # words in a hashed run
+RUN = 8  # words in a hashed run
 FILTER_SLICES = 64
 MAX_FILTER_BITS = 1 << 30
 STRETCHES = "anchor long, common boolean, doc_id long, start int, windows int, words binary"
@@ -64,12 +65,20 @@ def repeated_intervals(rows: pa.Table, window: int) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     doc_id, start, windows = (rows.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
     numbers: dict[bytes, int] = {}
+    met: set[bytes] = set()
     text: list[int] = []
-    begins = []
-    for words in rows.column("words").to_pylist():
-        begins.append(len(text))
-        text.extend(numbers.setdefault(w, len(numbers) + 1) for w in words.split())
-        text.append(0)
+    begins, kept = [], []
+    for k, words in enumerate(rows.column("words").to_pylist()):
+        if words not in met:
+            met.add(words)
+            kept.append(k)
+            begins.append(len(text))
+            text.extend([numbers.setdefault(w, len(numbers) + 1) for w in words.split()])
+            text.append(0)
+    same = np.ones(len(windows), bool)
+    same[kept] = False
+    whole = (doc_id[same], start[same].astype(np.int64), (start + windows + window - 1)[same].astype(np.int64))
+    doc_id, start, windows = doc_id[kept], start[kept], windows[kept]
     symbols = np.array(text, np.int64)
     row = np.repeat(np.arange(len(windows)), windows)
     within = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -78,7 +87,8 @@ def repeated_intervals(rows: pa.Table, window: int) -> pa.Table:
     row, first = row[gone], (start[row] + within)[gone]
     new = np.append(True, (row[1:] != row[:-1]) | (first[1:] != first[:-1] + 1))[: len(row)]
     last = np.append(new[1:], True)[: len(row)]
-    return pa.table({"doc_id": doc_id[row[new]], "first": first[new].astype(np.int64), "end": (first[last] + window).astype(np.int64)})
+    parts = (doc_id[row[new]], first[new].astype(np.int64), (first[last] + window).astype(np.int64))
+    return pa.table({n: np.concatenate(c) for n, c in zip(("doc_id", "first", "end"), zip(whole, parts))})
 
 
 def _anchor_filter(counts: DataFrame) -> np.ndarray:
@@ -140,19 +150,33 @@ def repeated_passages(documents: DataFrame, window: int = 20, common: int = 20_0
                 bit = key % (8 * len(marks))
                 seen = marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
                 for k, s, n, many in zip(key[seen].tolist(), begin[seen].tolist(), size[seen].tolist(), np.isin(key[seen], often).tolist()):
-                    if many:
-                        rows += [(k, True, doc_id, at, 1, b" ".join(words[at : at + window])) for at in range(s, s + n)]
-                    else:
-                        rows.append((k, False, doc_id, s, n, b" ".join(words[s : s + n + window - 1])))
+                    rows.append((k, many, doc_id, s, n, b" ".join(words[s : s + n + window - 1])))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
+    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, doc_id, start in zip(*(c.to_pylist() for c in batch.columns)):
+                words = text.split()
+                n = len(words) - window + 1
+                runs = [b" ".join(words[k : k + window]) for k in range(n)]
+                places = np.arange(start, start + n, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary()), pa.array(np.ones(n, np.int32)), pa.array(np.full(n, doc_id)), pa.array(places)], ["words", "windows", "doc_id", "start"])
+
     found = documents.mapInArrow(stretches, STRETCHES).checkpoint()
     shards = max(8, found.count() // shard_stretches)
     intervals = found.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(lambda rows: repeated_intervals(rows, window), "doc_id long, first long, end long")
-    single = found.where("common").select("words", F.struct("doc_id", "start").alias("at"))
-    firsts = single.groupBy("words").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = single.join(firsts, "words").where("at > earliest")
-    return intervals.union(later.select("at.doc_id", F.col("at.start").cast("long"), (F.col("at.start") + window).cast("long")))
+    one = F.struct("doc_id", "start").alias("at")
+    crowds = found.where("common").select("words", "windows", one)
+    firsts = crowds.groupBy("words").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).checkpoint()
+    later = [crowds.join(firsts.where("n > 1").drop("n"), "words").where("at > earliest")]
+    # The first window with some words stands in the first stretch with its words, so these are enough.
+    single = firsts.select("words", "earliest.*").mapInArrow(windows_of, "words binary, windows int, doc_id long, start int").select("words", "windows", one)
+    earliest = single.groupBy("words").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later.append(single.join(earliest, "words").where("at > earliest"))
+    for rows in later:
+        end = (F.col("at.start") + F.col("windows") + (window - 1)).cast("long")
+        intervals = intervals.union(rows.select("at.doc_id", F.col("at.start").cast("long"), end))
+    return intervals
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 20, common: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
