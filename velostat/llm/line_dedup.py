@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from velostat.session import ensure_checkpoint_dir
 
 KEY_CHARS = 32
+LETTERS = "aeionrst"  # counted in each line to dismiss most pairs that are not near
 BROADCAST_ROWS = 500_000  # two or three whole numbers each
 
 
@@ -80,13 +81,17 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     hits = _sized(asked.join(owners, "key").where("id != low or id != high").select("key", "id").distinct())
     found = _sized(listed.join(hits.select("key").distinct(), "key", "left_semi").distinct())
     ids = _sized(hits.select("id").union(found.select("id")).distinct())
-    texts = lines.join(ids, "id", "left_semi").groupBy("id", "check").agg(F.min(F.struct("doc_id", "place", "line")).alias("first")).checkpoint()
+    texts = lines.join(ids, "id", "left_semi").groupBy("id", "check").agg(F.min(F.struct("doc_id", "place", "line")).alias("first"))
+    counts = {f"n_{c}": F.length("first.line") - F.length(F.translate("first.line", c, "")) for c in LETTERS}
+    texts = texts.withColumns(counts).checkpoint()
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
         a, b = (rows.join(texts, "id").alias(name) for rows, name in ((left, "a"), (right, "b")))
         earlier = F.struct("b.first.doc_id", "b.first.place") < F.struct("a.first.doc_id", "a.first.place")
+        # An edit changes the counts of two letters by one at most.
+        alike = sum((F.abs(F.col(f"a.n_{c}") - F.col(f"b.n_{c}")) for c in LETTERS), F.lit(0)) <= 2 * edits
         close = F.levenshtein("a.first.line", "b.first.line", edits) >= 0
-        return a.join(b, (F.col("a.key") == F.col("b.key")) & earlier & close, "left_semi").select("id", "check")
+        return a.join(b, (F.col("a.key") == F.col("b.key")) & earlier & alike & close, "left_semi").select("id", "check")
 
     return near(hits, found).union(near(found, hits)).distinct()
 
