@@ -1,91 +1,14 @@
-"""Shared fixtures: one local Spark session, the delivered tables as DuckDB views, and a
-comparison of two result sets that ignores row order and float noise."""
+"""The local Spark session that all tests share."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
-
-import duckdb
 import pytest
 
 from velostat.session import local_session
 
-TABLES = ["bikes", "bikeshops", "orderlines", "order_export"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        return None if math.isnan(value) else value
-    if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat(sep=" ")
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    if hasattr(value, "item"):
-        return _norm(value.item())
-    return value
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, int) and not isinstance(v, bool):
-            out.append((1, v))
-        elif isinstance(v, float):
-            out.append((1, float(f"{v:.6g}")))
-        else:
-            out.append((2, str(v)))
-    return out
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-6):
-    """Equal multisets of rows; floats equal within ``rel`` relative or ``abs_tol`` absolute."""
-    a = sorted([tuple(_norm(v) for v in r) for r in actual], key=_sort_key)
-    e = sorted([tuple(_norm(v) for v in r) for r in expected], key=_sort_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
-                assert va is not None and ve is not None, (ra, re_)
-                assert math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=abs_tol), (ra, re_)
-            else:
-                assert va == ve, (ra, re_)
-
-
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()

@@ -7,7 +7,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from velostat.functions.dates import month_start
 from velostat.plans import approx
 from velostat.plans.wide import valid_current_lines

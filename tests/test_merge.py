@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 from velostat.operators.orderlines import rejected_lines, wide_table
 from velostat.plans.upsert import merge_files

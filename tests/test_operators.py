@@ -238,20 +238,16 @@ def test_heavy_hitters_match_exact_sums(spark):
     picks = rng.choice(products, size=20000, p=weights / weights.sum())
     rows = [(int(p), float(rng.integers(1, 5))) for p in picks]
     df = spark.createDataFrame(rows, "product_id long, quantity double")
-    keys = spark.createDataFrame([(int(p),) for p in products], "product_id long")
-    got = {r.product_id: r.estimate for r in heavy_hitters(df, "product_id", "quantity", keys).collect()}
+    got = {r.product_id: r.estimate for r in heavy_hitters(df, "product_id", "quantity").collect()}
     totals: dict[int, float] = {}
     for p, q in rows:
         totals[p] = totals.get(p, 0.0) + q
     total = sum(totals.values())
-    assert {p for p, s in totals.items() if s >= 0.01 * total} <= set(got)
-    assert all(totals[p] >= 0.009 * total for p in got)
-    assert all(abs(got[p] - totals[p]) <= 0.001 * total for p in got)
+    assert got == {p: s for p, s in totals.items() if s >= 0.01 * total}
 
 
-def test_distinct_per_group_exact_when_small(spark):
+def test_distinct_per_group(spark):
     rows = [("m1", i % 50) for i in range(1000)] + [("m2", i) for i in range(5000)] + [("m2", None)]
     df = spark.createDataFrame(rows, "g string, k long")
     got = {r.g: r.estimate for r in distinct_per_group(df, "g", "k").collect()}
-    assert got["m1"] == 50
-    assert abs(got["m2"] - 5000) <= 0.05 * 5000
+    assert got == {"m1": 50, "m2": 5000}

@@ -76,7 +76,8 @@ def histogram(values: DataFrame, value: str, bins: int = 30, by: str | None = No
 def bandwidths(values: DataFrame, value: str, by: str) -> DataFrame:
     """Per group: ``n`` and the rule-of-thumb bandwidth ``0.9 * min(sd, IQR / 1.34) * n^(-1/5)``.
 
-    When that spread is 0 the standard deviation is used, then the absolute value, then 1.
+    When that spread is 0 the standard deviation takes its place, then the absolute value; when that is
+    0 too, the bandwidth is 1.
     Quartiles are exact per group (type 7).
     """
     stats = values.groupBy(by).agg(
@@ -87,13 +88,8 @@ def bandwidths(values: DataFrame, value: str, by: str) -> DataFrame:
     )
     iqr = F.col("q")[1] - F.col("q")[0]
     spread = F.least(F.col("sd"), iqr / 1.34)
-    chosen = (
-        F.when(spread > 0, spread)
-        .when(F.col("sd") > 0, F.col("sd"))
-        .when(F.col("absval") > 0, F.col("absval"))
-        .otherwise(F.lit(1.0))
-    )
-    return stats.select(by, "n", (F.lit(0.9) * chosen * F.pow(F.col("n"), -0.2)).alias("bandwidth"))
+    chosen = F.when(spread > 0, spread).when(F.col("sd") > 0, F.col("sd")).when(F.col("absval") > 0, F.col("absval"))
+    return stats.select(by, "n", F.coalesce(F.lit(0.9) * chosen * F.pow(F.col("n"), -0.2), F.lit(1.0)).alias("bandwidth"))
 
 
 def kernel_density(values: DataFrame, value: str, by: str, points: int = 512) -> DataFrame:

@@ -43,28 +43,22 @@ def left_join(
 ) -> DataFrame:
     """Left equi-join on differently named keys; null keys match null keys.
 
-    The right keys are dropped, duplicate right keys fan out, and other clashing column names get
-    ``suffixes``.
+    The right keys are dropped and duplicate right keys fan out. Other column names that clash get
+    ``suffixes``; left keys keep their names.
     """
     right_keys = {r for _, r in on}
     left_keys = {lft for lft, _ in on}
-    clash = (set(left.columns) & set(right.columns)) - (right_keys & left_keys)
-    lsel = [F.col(c).alias(c + suffixes[0]) if c in clash and c not in left_keys else F.col(c) for c in left.columns]
-    rsel = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns]
-    lhs = left.select(*lsel).alias("_l")
-    rhs = right.select(*[c.alias(f"_r_{i}") for i, c in enumerate(rsel)])
-    rnames = [c + suffixes[1] if c in clash else c for c in right.columns]
-    rmap = {name: f"_r_{i}" for i, name in enumerate(rnames)}
-    if broadcast_right:
-        rhs = broadcast_if_small(rhs)
+    added = [c for c in right.columns if c not in right_keys]
+    clash = set(left.columns) & set(added)
+    # The right side joins under names of its own, so no name is ambiguous.
+    rhs = right.select(*[F.col(c).alias(f"_right_{c}") for c in right.columns])
+    rhs = broadcast_if_small(rhs) if broadcast_right else rhs
     cond = None
     for lft, r in on:
-        r_name = r + suffixes[1] if r in clash else r
-        c = F.col(f"_l.{lft}" if lft not in clash else f"_l.{lft}").eqNullSafe(F.col(rmap[r_name]))
-        cond = c if cond is None else cond & c
-    joined = lhs.join(rhs, cond, "left")
-    keep_right = [F.col(rmap[n]).alias(n) for n in rnames if n not in {r for r in right_keys}]
-    return joined.select(*[F.col(f"_l.{c}") for c in lhs.columns], *keep_right)
+        same = left[lft].eqNullSafe(rhs[f"_right_{r}"])
+        cond = same if cond is None else cond & same
+    kept = [left[c].alias(c + suffixes[0] if c in clash - left_keys else c) for c in left.columns]
+    return left.join(rhs, cond, "left").select(*kept, *[rhs[f"_right_{c}"].alias(c + suffixes[1] if c in clash else c) for c in added])
 
 
 def star_join(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]]]) -> DataFrame:

@@ -1,65 +1,24 @@
-"""Bounded-memory summaries: distinct counts per group and heavy hitters by weight.
-
-``heavy_hitters`` builds a weighted count-min sketch with a group-by over a fixed key space
-(``depth * width`` buckets, whatever the data size), estimates each key of a dimension table from
-it, and then sums exactly only the few keys whose estimate can reach the threshold.
-"""
+"""Distinct counts and heavy hitters per key, each from one grouped pass."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostat.operators.joins import broadcast_if_small
-
-
-def distinct_per_group(df: DataFrame, group: str, key: str, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated number of distinct ``key`` per ``group`` (HyperLogLog++, relative error ``rsd``).
-
-    Groups whose estimate is below ``exact_below`` are counted exactly; their distinct pairs are
-    few by construction, so that pass stays small.
-    """
-    est = df.groupBy(group).agg(F.approx_count_distinct(key, rsd).alias("_est"))
-    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select(group))
-    exact = (
-        df.join(small, group, "left_semi").select(group, key).where(F.col(key).isNotNull()).distinct()
-        .groupBy(group).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, group, "left").select(group, F.coalesce("_exact", "_est").cast("long").alias("estimate"))
 
+def distinct_per_group(df: DataFrame, group: str, key: str) -> DataFrame:
+    """Number of distinct non-null ``key`` per ``group``, as ``estimate``.
 
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    weight: str,
-    keys: DataFrame,
-    share: float = 0.01,
-    slack: float = 0.001,
-    depth: int = 8,
-) -> DataFrame:
-    """Keys of ``keys`` whose ``weight`` sum in ``df`` is at least ``share`` of the total.
+    Pairs are made unique first, so a large group is counted from many tasks."""
+    return df.select(group, key).distinct().groupBy(group).agg(F.count(key).alias("estimate"))
 
-    Sketch width ``e / slack`` bounds the over-estimate by ``slack * total`` with probability
-    ``1 - e^-depth``. Keys whose estimate reaches ``(share - slack) * total`` are then summed
-    exactly. Returns ``key`` and ``estimate``.
-    """
-    width = math.ceil(math.e / slack)
-    total = df.agg(F.sum(weight)).first()[0] or 0.0
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_r")
 
-    def bucket(col: str) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col), F.col("_r")), F.lit(width))
+def heavy_hitters(df: DataFrame, key: str, weight: str, share: float = 0.01) -> DataFrame:
+    """Keys whose ``weight`` sum is at least ``share`` of the total, with that sum as ``estimate``.
 
-    sketch = (
-        df.select(key, weight, rows)
-        .select("_r", bucket(key).alias("_b"), F.col(weight).alias("_w"))
-        .groupBy("_r", "_b")
-        .agg(F.sum("_w").alias("_s"))
-    )
-    probes = keys.select(F.col(key)).distinct().select(key, rows).select(key, "_r", bucket(key).alias("_b"))
-    estimates = probes.join(sketch, ["_r", "_b"]).groupBy(key).agg(F.min("_s").alias("_est"))
-    candidates = broadcast_if_small(estimates.where(F.col("_est") >= F.lit((share - slack) * total)).select(key))
-    exact = df.join(candidates, key, "left_semi").groupBy(key).agg(F.sum(weight).alias("estimate"))
-    return exact.where(F.col("estimate") >= F.lit(share * total))
+    Weights may be negative. The sums have one row per key; the total is taken from them, not from
+    another pass over ``df``."""
+    sums = df.groupBy(key).agg(F.sum(weight).alias("estimate")).where(F.col("estimate").isNotNull())
+    # The total of partial sums is one row.
+    total = sums.groupBy().agg(F.sum("estimate").alias("_total"))
+    return sums.join(F.broadcast(total), F.col("estimate") >= share * F.col("_total")).where(F.col(key).isNotNull()).select(key, "estimate")

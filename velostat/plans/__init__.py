@@ -66,6 +66,7 @@ REPORTS = {
     "purchase_statements": export.purchase_statements,
     "export_reconciliation": export.export_reconciliation,
     "duplicate_orderlines": quality.duplicate_orderlines,
+    "join_orderlines": quality.join_orderlines,
     "late_orderlines": quality.late_orderlines,
     "orderline_rejects": quality.orderline_rejects,
     "orderline_quality_report": quality.orderline_quality_report,

@@ -93,8 +93,7 @@ def _field(c: str) -> str:
 
 
 def _whole(c: str) -> str:
-    dec = f"TRY_CAST({_field(c)} AS DECIMAL(38, 6))"
-    return f"(CASE WHEN {dec} = floor({dec}) THEN TRY_CAST({dec} AS BIGINT) END)"
+    return f"TRY_CAST(regexp_extract({_field(c)}, '^([+-]?[0-9]+)([.]0*)?$', 1) AS BIGINT)"
 
 
 def _ymd(c: str) -> str:

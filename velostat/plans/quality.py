@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.functions.dates import month_number
-from velostat.operators.joins import broadcast_if_small
+from velostat.operators.joins import broadcast_if_small, star_join
 from velostat.operators.orderlines import KEY, ORDERLINE_COLUMNS, has_key, rejected_lines
 from velostat.plans.wide import CURRENT_VERSIONS_CTE
 from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines
@@ -36,11 +36,25 @@ def late_orderlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("source_file", "row_index", "order_id", "order_line", "order_date", "loaded_at", "months_late")
 
 
+def join_orderlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row with its product and shop, which are null where there is no match."""
+    bikes, shops = read_bikes(spark, data_dir), read_bikeshops(spark, data_dir)
+    joined = star_join(read_orderlines(spark, data_dir), [(bikes, [("product_id", "bike_id")]), (shops, [("customer_id", "bikeshop_id")])])
+    parts = {name: F.get(F.split("description", " - "), F.lit(k)) for k, name in enumerate(("category_1", "category_2", "frame_material"))}
+    parts |= {name: F.get(F.split("location", ", "), F.lit(k)) for k, name in enumerate(("city", "state"))}
+    return joined.withColumns(parts | {"total_price": F.col("price") * F.col("quantity")}).select(*JOINED_COLUMNS)
+
+
 def orderline_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept out of the wide table, each with the first reason it failed."""
     return rejected_lines(read_orderlines(spark, data_dir), read_bikes(spark, data_dir), read_bikeshops(spark, data_dir))
 
 
+JOINED_COLUMNS = [
+    "order_date", "order_id", "customer_id", "product_id", "order_line", "quantity", "price", "total_price", "source_file",
+    "row_index", "loaded_at", "model", "category_1", "category_2", "frame_material", "bikeshop_name", "city", "state",
+]
+
 QUALITY_CHECKS = [
     "raw_rows",
     "repeated_rows",
@@ -153,3 +167,10 @@ SELECT * FROM (VALUES
   ('unknown_product', (SELECT count(*) FROM f WHERE product_id IS NOT NULL AND bike IS NULL)),
   ('late_rows', (SELECT count(*) FROM d WHERE order_date IS NOT NULL AND {_MONTHS_LATE} >= 1))
 ) AS t(check_name, row_count)"""
+
+JOIN_ORDERLINES_SQL = """
+SELECT o.order_date, o.order_id, o.customer_id, o.product_id, o.order_line, o.quantity, b.price, b.price * o.quantity AS total_price,
+       o.source_file, o.row_index, o.loaded_at, b.model, string_split(b.description, ' - ')[1] AS category_1,
+       string_split(b.description, ' - ')[2] AS category_2, string_split(b.description, ' - ')[3] AS frame_material,
+       s.bikeshop_name, string_split(s.location, ', ')[1] AS city, string_split(s.location, ', ')[2] AS state
+FROM orderlines o LEFT JOIN bikes b ON b.bike_id = o.product_id LEFT JOIN bikeshops s ON s.bikeshop_id = o.customer_id"""

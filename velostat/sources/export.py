@@ -18,6 +18,10 @@ MISSING_TEXT = ["NA", ""]
 EXPORT_COLUMNS = ["line_no", "order_id", "order_line", "order_date", "bikeshop_name", "model", "quantity", "total_price"]
 
 
+WHOLE_NUMBER = r"^([+-]?\d+)(?:\.0*)?$"
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def missing_to_null(c: str | Column) -> Column:
     """Trimmed text, null when it is ``NA`` or empty."""
     t = trim_whitespace(F.col(c) if isinstance(c, str) else c)
@@ -26,13 +30,12 @@ def missing_to_null(c: str | Column) -> Column:
 
 def whole_number(c: Column) -> Column:
     """Text read as a number: whole values (also ``123.0``) as bigint, anything else null."""
-    dec = c.try_cast("decimal(38,6)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    return F.regexp_extract(c, WHOLE_NUMBER, 1).try_cast("bigint")
 
 
 def decimal_number(c: Column) -> Column:
     """Text read as a double; unreadable text is null."""
-    return c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_NUMBER), c.try_cast("double"))
 
 
 def typed_export(raw: DataFrame) -> DataFrame:

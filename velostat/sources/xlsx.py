@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import os
+import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
@@ -63,9 +65,28 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return out
 
 
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    """Path of the sheet that the workbook lists first, whatever its file is called."""
+    sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_NS}sheets/{_NS}sheet")
+    wanted = sheet.get("{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id")
+    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+        if link.get("Id") == wanted:
+            return posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
+    raise ValueError("the workbook has no first sheet")
+
+
+def _number(value: object) -> float | None:
+    """A cell's number, also when it is stored as text."""
+    try:
+        number = float(value)
+    except (TypeError, ValueError):
+        return None
+    return number if math.isfinite(number) else None
+
+
 def _sheet_rows(book: zipfile.ZipFile, strings: list[str]) -> Iterator[dict[int, object]]:
     """Cells of the first sheet, row by row, as {column index: value}."""
-    with book.open("xl/worksheets/sheet1.xml") as fh:
+    with book.open(_first_sheet(book)) as fh:
         for _, el in ElementTree.iterparse(fh):
             if el.tag != _NS + "row":
                 continue
@@ -78,7 +99,9 @@ def _sheet_rows(book: zipfile.ZipFile, strings: list[str]) -> Iterator[dict[int,
                     v = c.find(_NS + "v")
                     if v is None or v.text is None:
                         continue
-                    value = strings[int(v.text)] if kind == "s" else (v.text if kind == "str" else float(v.text))
+                    if kind == "e":  # an error such as #N/A is a missing value
+                        continue
+                    value = strings[int(v.text)] if kind == "s" else v.text if kind in ("str", "d") else float(v.text)
                 cells[_column_index(c.get("r"))] = value
             el.clear()
             yield cells
@@ -105,13 +128,13 @@ def decode_workbook(name: str, content: bytes, loaded_at: dt.datetime) -> pd.Dat
         for i, target in columns.items():
             if target is None:
                 continue
-            value = cells.get(i)
+            value = _number(cells.get(i))
             if target == "order_date":
                 rec[target] = _serial_to_datetime(value)
             elif target in _NUMERIC:
-                rec[target] = int(value) if isinstance(value, float) and value.is_integer() else None
+                rec[target] = int(value) if value is not None and value.is_integer() else None
             else:
-                rec[target] = value if isinstance(value, float) else None
+                rec[target] = value
         records.append(rec)
     frame = pd.DataFrame.from_records(records, columns=[f.name for f in ORDERLINES_SCHEMA.fields])
     for c in _NUMERIC:
