@@ -5,11 +5,15 @@ text can be cut there and each piece encoded by itself without changing any id.
 single words, and words repeat: each worker keeps the encodings it has already made, and sends only
 unseen pieces to the tokenizer, many at a time. Texts with other runs of white space are cut at the
 safe places only.
+
+Where a file's ids follow the order of its merges, as in the common vocabularies of this kind, unseen
+pieces are merged by ``tiktoken`` with the same vocabulary, which gives the same ids in less time.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -20,7 +24,7 @@ import numpy as np
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNSAFE = re.compile(r"\A\s|\s\Z")
 BATCH_CHARS = 1 << 18
-CACHE_PIECES = 500_000
+CACHE_PIECES = 1_000_000
 
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
@@ -28,6 +32,31 @@ def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# How byte-level BPE splits a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _merge_encoder(path: str):
+    """A ``tiktoken`` encoder with the vocabulary of a tokenizer file, or None if it would differ."""
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, before = spec["model"], spec["pre_tokenizer"] or {}
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if spec["normalizer"] or model["type"] != "BPE" or model.get("ignore_merges") or any(before.get(k) != v for k, v in plain.items()):
+        return None
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    if any(model["vocab"].get(a + b) != 256 + k for k, (a, b) in enumerate(merges)):
+        return None
+    # Printable bytes stand for themselves; the others are written as characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    added = {t["content"] for t in spec["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+    return tiktoken.Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
@@ -43,6 +72,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merger = _merge_encoder(path)
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep = keep
         self.known: dict[str, object] = {}
         self.starts: dict[str, object] = {}
@@ -62,6 +93,12 @@ class PieceEncoder:
             self._encode(batch, into, lead)
 
     def _encode(self, batch: list[str], into: dict[str, object], lead: str) -> None:
+        if self.merger:
+            together = lead + f"\0{lead}".join(batch)
+            special = {p for p in batch if any(a in lead + p for a in self.added)} if any(a in together for a in self.added) else set()
+            keep, merge = self.keep, self.merger.encode_ordinary
+            into.update([(p, keep(merge(lead + p))) for p in batch if p not in special])
+            batch = list(special)
         encoded = self.tokenizer.encode_batch_fast([lead + p for p in batch], add_special_tokens=False)
         into.update(zip(batch, (self.keep(e.ids) for e in encoded)))
 
