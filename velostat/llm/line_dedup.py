@@ -48,7 +48,7 @@ def places_asked(edits: int) -> list[tuple[int, int, int]]:
 
 
 def keys(lines: DataFrame, edits: int, places: list[tuple[int, int, int]]) -> DataFrame:
-    """``id`` and ``key`` of each line at each place: a hash of the segment's number, the length of the
+    """``key`` and ``id`` of each line at each place: a hash of the segment's number, the length of the
     line that it belongs to, and its first ``KEY_CHARS`` characters.
 
     The places where one segment may start lie close together, so a short part of the line is cut out
@@ -65,7 +65,8 @@ def keys(lines: DataFrame, edits: int, places: list[tuple[int, int, int]]) -> Da
     other, k = F.col("length") - F.col("at.shorter"), F.col("at.k")
     start, size = _segment(other, edits + 1, k)
     text = F.substring(F.get("parts", k), start + F.col("at.shift") - part_start(k) + 1, F.least(size, F.lit(KEY_CHARS)))
-    return rows.select("id", F.xxhash64(k, other, text).alias("key"))
+    # 56 bits are enough to find candidates. The zeros left in keys and ids compress away in the shuffle.
+    return rows.select(F.shiftleft(F.xxhash64(k, other, text), 8).alias("key"), "id")
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -113,7 +114,10 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     ensure_checkpoint_dir(documents.sparkSession)
     split = F.split(F.col(text_col), "\n", -1)
     lines = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.posexplode(split).alias("place", "line"))
-    lines = lines.where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line")).withColumn("check", F.hash("line"))
+    # 48 bits go along with the many keys of a line, the other 48 only with the line itself.
+    wide, other = F.xxhash64("line"), F.hash("line").cast("long").bitwiseAND(0xFFFFFFFF)
+    check = F.shiftleft(wide.bitwiseAND(0xFFFF), 32).bitwiseOR(other)
+    lines = lines.where(F.length("line") >= min_chars).withColumn("id", F.shiftrightunsigned(wide, 16)).withColumn("check", check)
     near = _near_lines(lines, edits).withColumn("near", F.lit(True))
     place = F.struct("doc_id", "place")
     firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
