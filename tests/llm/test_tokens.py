@@ -64,6 +64,8 @@ def test_bin_completion_beats_best_fit_and_matches_brute_force():
     counts = {700: 9, 698: 9, 650: 9}
     assert sum(n for _, n in best_fit_decreasing(counts, 2048)) == 11
     assert sum(n for _, n in pack_counts(counts, 2048)) == 9
+    # Five pieces fill a sequence exactly: 600 + 4 x 362.
+    assert sum(n for _, n in pack_counts({600: 3000, 362: 12000}, 2048)) == 3000
 
     def fewest(items, rooms):
         if not items:

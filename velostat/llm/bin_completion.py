@@ -5,7 +5,8 @@ are, the instance is a table of at most ``capacity`` counts. The search runs on
 the largest length left, lists the fillings that complete its sequence and are not dominated (no
 filling is kept that another one beats by swapping in a larger piece), and uses the chosen filling
 for as many sequences as the counts allow. A depth-first search tries the fillings in order of
-waste; a branch ends when its waste already costs a sequence more than the best plan so far allows.
+waste, first the plans that pass over few of them; a branch ends when its waste already costs a
+sequence more than the best plan so far allows.
 The first plan is best-fit decreasing on the same counts.
 
 The plan is a short list of patterns. Spark then numbers the pieces of each length and looks up
@@ -52,41 +53,47 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return plan
 
 
-def completions(left: dict[int, int], order: list[int], room: int, width: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with up to three more pieces, least waste first.
+def completions(left: dict[int, int], room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated ways to fill ``room`` with any number of pieces, least waste first.
 
-    For each choice of the earlier pieces the last one is the largest that fits, since any smaller
-    one is dominated. At most ``width`` fillings are returned; the rest waste more.
+    A filling is dominated if there is a piece left that fits into its waste, or that can take the place
+    of a smaller one. None stands for a dead end, so that the caller can count it as a step.
     """
-    found: dict[tuple[int, ...], int] = {}
-    exact = 0
-
-    def fits(limit: int, used: tuple[int, ...]) -> int:
-        """Place in ``order`` of the largest length up to ``limit`` that is still to be had, or -1."""
-        at = bisect_right(order, limit) - 1
-        while at >= 0 and left[order[at]] <= used.count(order[at]):
-            at -= 1
-        return at
-
-    def extend(used: tuple[int, ...], space: int, depth: int) -> None:
-        nonlocal exact
-        at = fits(min(space, used[-1]) if used else space, used)
-        if at < 0:
-            found[used] = space
+    order = sorted(n for n, c in left.items() if c and n <= room)
+    most = [min(left[n], room // n) for n in order]
+    sums = [1]  # bit s of entry k: the first k lengths have pieces that add up to s
+    for n, rest in zip(order, most):
+        reached, take = sums[-1], 1
+        while rest:
+            take = min(take, rest)
+            reached |= reached << n * take & (2 << room) - 1
+            rest -= take
+            take *= 2
+        sums.append(reached)
+
+    def fill(end: int, space: int, waste: int, free: int) -> Iterator[tuple[int, ...] | None]:
+        """Fill ``space`` exactly with the first ``end`` lengths; ``free`` is the smallest longer one with a piece left."""
+        if not space:
+            yield () if (order[0] if end else free) > waste else None
             return
-        last = order[at]
-        found[(*used, last)] = space - last
-        exact += space == last
-        if depth == 3 or space - last < order[0] and exact:
-            return
-        for n in reversed(order[max(0, at - 3 * width) : at + 1]):
-            if exact >= width:
-                return
-            if left[n] > used.count(n) and space - n >= order[0]:
-                extend((*used, n), space - n, depth + 1)
-
-    extend((), room, 1)
-    return sorted(found, key=lambda f: (found[f], len(f), [-n for n in f]))[:width]
+        dead = True
+        for k in range(end - 1, -1, -1):
+            if not sums[k + 1] >> space & 1:
+                break
+            n = order[k]
+            if free - n > waste:
+                for times in range(min(most[k], space // n), 0, -1):
+                    if sums[k] >> space - n * times & 1:
+                        dead = False
+                        for rest in fill(k, space - n * times, waste, n if times < left[n] else free):
+                            yield None if rest is None else (n,) * times + rest
+            free = n
+        if dead:
+            yield None
+
+    for waste in range(min(room, most_waste) + 1):
+        if sums[-1] >> room - waste & 1:
+            yield from fill(len(order), room - waste, waste, 2 * room + 1)
 
 
 def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
@@ -104,12 +111,11 @@ def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
     return int(max(large + np.maximum(0, -(-(small - beside) // capacity)).max(), -(-tokens[capacity] // capacity)))
 
 
-def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000, width: int = 4) -> list[Pattern]:
+def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000) -> list[Pattern]:
     """Patterns that pack ``counts[length]`` pieces of each length into sequences of ``capacity``.
 
-    ``nodes`` bounds the steps of the search and ``width`` the fillings tried at each step; when the
-    steps are used up, the best plan found so far is returned. It always packs every piece, and never
-    uses more sequences than best-fit decreasing.
+    ``nodes`` bounds the steps of the search; when they are used up, the best plan found so far is
+    returned. It always packs every piece, and never uses more sequences than best-fit decreasing.
     """
     counts = {int(n): int(c) for n, c in counts.items() if c > 0}
     if any(not 0 < n <= capacity for n in counts):
@@ -120,46 +126,54 @@ def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000, widt
     best_size = sum(times for _, times in best)
     steps = 0
 
-    def choices(left: dict[int, int], order: list[int]) -> Iterator[tuple[int, ...]]:
+    def choices(left: dict[int, int], order: list[int]) -> Iterator[tuple[int, ...] | None]:
         first = order[-1]
-        left[first] -= 1
-        options = completions(left, order, capacity - first, width) if capacity - first >= order[0] else [()]
-        left[first] += 1
-        return iter([(first, *o) for o in options])
+        options = completions(left | {first: left[first] - 1}, capacity - first, (best_size - 1) * capacity - total - waste)
+        return ((first, *o) if o is not None else None for o in options)
 
     left, order = dict(counts), sorted(counts)
-    stack: list[tuple[Iterator[tuple[int, ...]], Pattern | None]] = []
-    waste = size = 0
-    if order and best_size > fewest:
-        stack.append((choices(left, order), None))
-    while stack and best_size > fewest and steps < nodes:
-        options, _ = stack[-1]
-        filling = next(options, None)
+    # Fillings to try, the pattern that led to them, and how many more may be passed over from there on.
+    stack: list[tuple[Iterator[tuple[int, ...] | None], Pattern | None, int]] = []
+    waste = size = allowed = 0
+    more_to_try = True
+    while best_size > fewest and steps < nodes:
+        if not stack:
+            if not more_to_try:
+                break
+            stack.append((choices(left, order), None, allowed))
+            allowed += 1
+            more_to_try = False
+        options, done, spare = stack[-1]
+        filling = next(options, ()) if spare >= 0 else ()
+        more_to_try |= spare < 0
         steps += 1
         if filling is None:
-            _, done = stack.pop()
+            continue
+        if not filling:
+            stack.pop()
             if done:
                 lengths, times = done
                 size -= times
                 waste -= times * (capacity - sum(lengths))
                 for n in lengths:
-                    left[n] = left.get(n, 0) + times
+                    left[n] += times
                 order = sorted(n for n, c in left.items() if c)
             continue
         times = min(left[n] // filling.count(n) for n in set(filling))
         more = times * (capacity - sum(filling))
         if -(-(total + waste + more) // capacity) >= best_size:
             continue
+        stack[-1] = (options, done, spare - 1)
         for n in filling:
             left[n] -= times
         order = [n for n in order if left[n]]
         size += times
         waste += more
         if order:
-            stack.append((choices(left, order), (filling, times)))
+            stack.append((choices(left, order), (filling, times), spare))
             continue
         if size < best_size:
-            best_size, best = size, [p for _, p in stack if p] + [(filling, times)]
+            best_size, best = size, [p for _, p, _ in stack if p] + [(filling, times)]
         size -= times
         waste -= more
         for n in filling:
