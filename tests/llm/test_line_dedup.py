@@ -22,10 +22,10 @@ def plain(docs, edits, min_chars):
         kept = []
         for line in text.split("\n"):
             long = len(line) >= min_chars
-            if not (long and any(abs(len(line) - len(s)) <= edits and edit_distance(line, s) <= edits for s in seen)):
+            near = long and any(len(s) >= min_chars and abs(len(line) - len(s)) <= edits and edit_distance(line, s) <= edits for s in seen)
+            if not line or not (near or line in seen):
                 kept.append(line)
-            if long:
-                seen.append(line)
+            seen.append(line)
         out[doc_id] = ("\n".join(kept), len(text.split("\n")), len(text.split("\n")) - len(kept))
     return out
 
@@ -66,3 +66,9 @@ def test_repeated_rows_long_texts_and_empty_tables(spark):
     assert found[1].text == "last" and found[1].n_removed == 30000
     assert [r.text for r in found[2:]] == ["one line of some length"] * 2
     assert drop_repeated_lines(df.where("false")).count() == 0
+
+
+def test_short_lines_go_if_equal_and_empty_ones_stay(spark):
+    df = spark.createDataFrame([(1, "Read on.\n\nRead on.\n\nRead in."), (2, "Read on.\nEnd")], "doc_id long, text string")
+    found = drop_repeated_lines(df).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in found] == [("Read on.\n\n\nRead in.", 1), ("End", 1)]

@@ -101,13 +101,13 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     """The documents without the lines that a text before them has already; adds ``n_lines`` and
     ``n_removed``.
 
-    A line of at least ``min_chars`` characters goes if a line at most ``edits`` edits away, or an equal
-    one, starts earlier: in a document with a smaller id, or higher up in the same one. Lines are judged
-    on the input, not on what is left. Shorter lines always stay. Every document stays too, with the
-    empty text if all its lines went; a null text stays null, with no lines. Rows with a null id are
-    returned unchanged and do not count as earlier. Repeated rows are the same text in the same place,
-    so neither removes the other. All columns are kept; ones named ``n_lines`` or ``n_removed`` are
-    replaced.
+    A line goes if an equal one starts earlier: in a document with a smaller id, or higher up in the same
+    one. A line of at least ``min_chars`` characters also goes if another such line at most ``edits`` edits
+    away starts earlier; in shorter ones a few edits make another word. Lines are judged on the input, not
+    on what is left. Empty lines always stay. Every document stays too, with the empty text if all its
+    lines went; a null text stays null, with no lines. Rows with a null id are returned unchanged and do
+    not count as earlier. Repeated rows are the same text in the same place, so neither removes the other.
+    All columns are kept; ones named ``n_lines`` or ``n_removed`` are replaced.
     """
     if min_chars <= 2 * edits:
         raise ValueError("min_chars must be over twice the number of edits")
@@ -117,8 +117,8 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     # 48 bits go along with the many keys of a line, the other 48 only with the line itself.
     wide, other = F.xxhash64("line"), F.hash("line").cast("long").bitwiseAND(0xFFFFFFFF)
     check = F.shiftleft(wide.bitwiseAND(0xFFFF), 32).bitwiseOR(other)
-    lines = lines.where(F.length("line") >= min_chars).withColumn("id", F.shiftrightunsigned(wide, 16)).withColumn("check", check)
-    near = _near_lines(lines, edits).withColumn("near", F.lit(True))
+    lines = lines.where("line <> ''").withColumn("id", F.shiftrightunsigned(wide, 16)).withColumn("check", check)
+    near = _near_lines(lines.where(F.length("line") >= min_chars), edits).withColumn("near", F.lit(True))
     place = F.struct("doc_id", "place")
     firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     # Only lines that occur at several places, or near an earlier one, can lose an occurrence.

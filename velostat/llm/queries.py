@@ -50,7 +50,7 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without lines of 20 or more characters that come within two edits of an earlier one."""
+    """All documents without lines that equal an earlier one or, from 20 characters on, come within two edits of one."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 
