@@ -51,3 +51,12 @@ def test_passages_equal_brute_force(spark):
         assert found == expected
     assert drop_repeated_passages(df.where("false")).count() == 0
     assert drop_repeated_passages(df.where("doc_id = 602")).first().n_removed == 2999
+
+
+def test_repeated_rows_lose_what_the_first_loses(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) for c in "ab")
+    rows = [(1, first), (1, first), (2, f"{second} {first}"), (2, f"{second} {first}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for common in (20_000, 1):
+        found = drop_repeated_passages(df, 20, common).collect()
+        assert sorted((r.doc_id, r.text) for r in found) == [(1, first), (1, first), (2, second), (2, second)]

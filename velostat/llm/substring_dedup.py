@@ -61,22 +61,25 @@ def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_intervals(rows: pa.Table, window: int) -> pa.Table:
-    """Intervals of words covered by windows that occur earlier among the stretches of a shard."""
+    """Intervals of words covered by windows that occur earlier among the stretches of a shard.
+
+    The same words at the same place are one stretch, however often the row was repeated."""
     rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     doc_id, start, windows = (rows.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
     numbers: dict[bytes, int] = {}
-    met: set[bytes] = set()
+    met: dict[bytes, tuple[int, int]] = {}
     text: list[int] = []
     begins, kept = [], []
-    for k, words in enumerate(rows.column("words").to_pylist()):
-        if words not in met:
-            met.add(words)
+    same = np.zeros(len(windows), bool)
+    for k, (words, *place) in enumerate(zip(rows.column("words").to_pylist(), doc_id.tolist(), start.tolist())):
+        if words in met:
+            same[k] = met[words] != tuple(place)
+        else:
+            met[words] = tuple(place)
             kept.append(k)
             begins.append(len(text))
             text.extend([numbers.setdefault(w, len(numbers) + 1) for w in words.split()])
             text.append(0)
-    same = np.ones(len(windows), bool)
-    same[kept] = False
     whole = (doc_id[same], start[same].astype(np.int64), (start + windows + window - 1)[same].astype(np.int64))
     doc_id, start, windows = doc_id[kept], start[kept], windows[kept]
     symbols = np.array(text, np.int64)
