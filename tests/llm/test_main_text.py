@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from velostat.llm.main_text import extract_main_text, fit_extractor
+from velostat.llm.main_text import extract_main_text, fit_extractor, read_page
 
 STORY = " ".join(["This is a sentence of the story that goes on for a while, and then it ends."] * 3)
 # Made up for the test: a page without semantic elements, and broken ones.
@@ -45,3 +45,16 @@ def test_odd_pages(spark, pages):
     assert extract_main_text(df, model).count() == len(sources) + 1
     assert fit_extractor(df.where("page_id > 0")) is None
     assert extract_main_text(df.where("false"), model).count() == 0
+
+
+def test_unseen_elements_hide_only_their_own_text(spark):
+    # Made up for the test: broken pages, and one with letters that grow in lower case.
+    tags = ("button", "svg", "math", "object", "canvas", "select", "template")
+    sources = [f"<body><div><{t}>no</div><article><p>Story</p></article></body>" for t in tags]
+    sources += [f"<body><{t}>no<article><p>Story</p></article></body>" for t in tags]
+    sources += [f"<p>Sto<{t}><div>no<a>no</div></{t.upper()} >ry</p>" for t in tags]
+    sources += ["\u0130" * 40 + "<script>no</script><p>Story</p>", "<p>Story</p><script>no<p>no</p>"]
+    df = spark.createDataFrame(list(enumerate(sources)), "page_id long, html string")
+    found = {r.page_id: r.text.lstrip("\u0130\n") for r in extract_main_text(df, None).collect()}
+    assert found == dict.fromkeys(range(len(sources)), "Story")
+    assert read_page("<p>a<svg><g><text>b</text></g></svg>c</p>") == read_page("<p>a<svg/>c</p>")

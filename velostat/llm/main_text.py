@@ -30,6 +30,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)")
 # Elements whose content is never text of the page.
 UNSEEN = {"script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "title", "canvas", "math"}
+# Those of them that hold no elements: they end at their own end tag only, or with the page.
+RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I | re.A) for t in ("script", "style", "noscript", "textarea", "iframe", "title")}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that run on within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
@@ -59,16 +61,19 @@ class Page:
 
 
 def read_page(source: str) -> Page:
-    """Read HTML as browsers do in outline: unclosed and stray tags are put up with."""
+    """Read HTML as browsers do in outline: unclosed and stray tags are put up with.
+
+    An unseen element leaves no trace once it is closed. One that is never closed ends with its parent;
+    only the text directly in it is left out then, since what follows may be the rest of the page."""
     page = Page()
     stack = [0]
     block = at = 0
     in_link = False
-    lower = None
+    before: dict[int, tuple[int, int, bool]] = {}  # block, runs and in_link where an unseen element begins
     while True:
         found = _TAG.search(source, at)
         text = source[at : found.start() if found else len(source)]
-        if text:
+        if text and stack[-1] not in before:
             text = html.unescape(text) if "&" in text else text
             page.runs.append((stack[-1], block, text))
             if in_link:
@@ -82,11 +87,27 @@ def read_page(source: str) -> Page:
         if tag == "a":
             in_link = not closing
         if tag in UNSEEN:
-            if not closing and not found[3].endswith("/"):
-                lower = source.lower() if lower is None else lower
-                end = lower.find(f"</{tag}", at)
-                close = source.find(">", end) if end >= 0 else -1
-                at = close + 1 if close >= 0 else len(source)
+            if closing:
+                node = next((n for n in reversed(stack) if n in before and page.tags[n] == tag), None)
+                if node is not None:
+                    del stack[stack.index(node) :]
+                    block, runs, in_link = before.pop(node)
+                    del page.runs[runs:]
+                    for values in (page.tags, page.parents, page.names, page.links):
+                        del values[node:]
+                    before = {n: b for n, b in before.items() if n < node}
+            elif found[3].endswith("/"):
+                pass
+            elif tag in RAW_END:
+                end = RAW_END[tag].search(source, at)
+                at = end.end() if end else len(source)
+            else:
+                before[len(page.tags)] = (block, len(page.runs), in_link)
+                stack.append(len(page.tags))
+                page.tags.append(tag)
+                page.parents.append(stack[-2])
+                page.names.append("")
+                page.links.append(0)
             continue
         if tag == "br":
             page.runs.append((stack[-1], block, " "))
