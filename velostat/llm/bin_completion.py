@@ -18,6 +18,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -132,18 +133,22 @@ def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000) -> l
         return ((first, *o) if o is not None else None for o in options)
 
     left, order = dict(counts), sorted(counts)
-    # Fillings to try, the pattern that led to them, and how many more may be passed over from there on.
-    stack: list[tuple[Iterator[tuple[int, ...] | None], Pattern | None, int]] = []
+    # The pattern that led to a step, how many fillings may be passed over from there on, and how many were
+    # tried. Only the last step's fillings are in memory; those of the others are listed again on return.
+    stack: list[tuple[Pattern | None, int, int]] = []
+    options: Iterator[tuple[int, ...] | None] = iter(())
     waste = size = allowed = 0
     more_to_try = True
     while best_size > fewest and steps < nodes:
         if not stack:
             if not more_to_try:
                 break
-            stack.append((choices(left, order), None, allowed))
+            stack.append((None, allowed, 0))
+            options = choices(left, order)
             allowed += 1
             more_to_try = False
-        options, done, spare = stack[-1]
+        done, spare, tried = stack[-1]
+        stack[-1] = (done, spare, tried + 1)
         filling = next(options, ()) if spare >= 0 else ()
         more_to_try |= spare < 0
         steps += 1
@@ -158,22 +163,24 @@ def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000) -> l
                 for n in lengths:
                     left[n] += times
                 order = sorted(n for n, c in left.items() if c)
+                options = islice(choices(left, order), stack[-1][2], None)
             continue
         times = min(left[n] // filling.count(n) for n in set(filling))
         more = times * (capacity - sum(filling))
         if -(-(total + waste + more) // capacity) >= best_size:
             continue
-        stack[-1] = (options, done, spare - 1)
+        stack[-1] = (done, spare - 1, tried + 1)
         for n in filling:
             left[n] -= times
         order = [n for n in order if left[n]]
         size += times
         waste += more
         if order:
-            stack.append((choices(left, order), (filling, times), spare))
+            stack.append(((filling, times), spare, 0))
+            options = choices(left, order)
             continue
         if size < best_size:
-            best_size, best = size, [p for _, p, _ in stack if p] + [(filling, times)]
+            best_size, best = size, [p for p, _, _ in stack if p] + [(filling, times)]
         size -= times
         waste -= more
         for n in filling:
