@@ -13,9 +13,12 @@ from velostat.llm.encoding import default_tokenizer
 from velostat.llm.id_matrices import packed_matrices
 from velostat.llm.line_dedup import drop_repeated_lines
 from velostat.llm.main_text import extract_main_text, fit_extractor
+from velostat.llm.max_score import highest_products
+from velostat.llm.part_codes import code_vectors, codebooks_digest, with_label_error
 from velostat.llm.prefix_forest import nearest_neighbours
 from velostat.llm.quality import fit_quality, score_quality
 from velostat.llm.simhash import near_duplicates
+from velostat.llm.source_divergence import source_divergence
 from velostat.llm.substring_dedup import drop_repeated_passages
 from velostat.llm.token_counts import count_tokens
 
@@ -77,3 +80,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 or more words that occur earlier."""
     return drop_repeated_passages(_table(spark, data_dir, "documents")).drop("text")
+
+
+def part_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 parts for every vector, with its error and that of all vectors with its label."""
+    coded, codebooks = code_vectors(_table(spark, data_dir, "embeddings"))
+    digest = F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return with_label_error(spark, coded).select("vec_id", "code", "error", "label_error", digest)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows with the highest inner product for every fiftieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return highest_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from those of the others, and the terms it stands out by."""
+    return source_divergence(_table(spark, data_dir, "documents"))
