@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velostat.functions.dates import parse_ymd
 from velostat.functions.formats import dollar_text, percent_digits, percent_text, with_dollar_text
 from velostat.functions.text import concat_or_null, fill_template, remove_first, split_pieces, trim_whitespace
-from velostat.operators.categories import lump_top_n, number_labels_descending, ordered_report
+from velostat.operators.categories import lump_top_n, levels_by_text, ordered_report
 from velostat.operators.distributions import boxplot_outliers, boxplot_stats, histogram, kernel_density
 from velostat.operators.features import model_features
 from velostat.operators.joins import left_join
@@ -165,7 +165,7 @@ def test_lump_top_n_ties_and_other(spark):
 
 def test_reverse_numbering(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), (None,)], "name string")
-    got = {r.name: r.num for r in number_labels_descending(df, "name", "num").collect()}
+    got = {r.name: r.num for r in levels_by_text(df, "name", "num", descending=True).collect()}
     assert got == {"b": 2, "a": 3, "c": 1, None: None}
 
 

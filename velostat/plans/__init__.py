@@ -2,7 +2,23 @@
 
 from __future__ import annotations
 
-from velostat.plans import approx, catalog, customers, export, ingest, lines, products, quality, sales, upsert, wide
+from velostat.plans import (
+    approx,
+    baskets,
+    catalog,
+    customers,
+    export,
+    history,
+    ingest,
+    lines,
+    products,
+    quality,
+    refresh,
+    sales,
+    segments,
+    upsert,
+    wide,
+)
 
 REPORTS = {
     "wrangle_orderlines": wide.wrangle_orderlines,
@@ -44,6 +60,14 @@ REPORTS = {
     "approx_top_products": approx.approx_top_products,
     "top_customers": customers.top_customers,
     "customer_category_mix": customers.customer_category_mix,
+    "top_customer_monthly_sales": customers.top_customer_monthly_sales,
+    "customer_segments": segments.customer_segments,
+    "products_bought_together": baskets.products_bought_together,
+    "suggest_products": baskets.suggest_products,
+    "shop_cohort_retention": history.shop_cohort_retention,
+    "monthly_sales_restatement": history.monthly_sales_restatement,
+    "category_sales_forecast": history.category_sales_forecast,
+    "refresh_sales_report": refresh.refresh_sales_report,
     "top_products": products.top_products,
     "model_family_revenue": products.model_family_revenue,
     "unit_price_by_subcategory": products.unit_price_by_subcategory,

@@ -9,6 +9,7 @@ from velostat.operators.ordinal import exact_quantiles, global_ntile
 from velostat.plans.sales import order_value_of
 from velostat.plans.wide import VALID_LINES_CTE as _V
 from velostat.plans.wide import valid_current_lines
+from velostat.session import ensure_checkpoint_dir
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -41,7 +42,8 @@ def line_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order labelled High, Medium or Low by the quartiles of order value."""
-    orders = order_value_of(valid_current_lines(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    orders = order_value_of(valid_current_lines(spark, data_dir)).checkpoint()  # for the quartiles and for the labels
     return with_quartile_band(orders, "total_price")
 
 

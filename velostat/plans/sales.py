@@ -74,15 +74,19 @@ def revenue_by_category_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("position", *keys, "revenue")
 
 
-def revenue_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_subcategory_of(v: DataFrame) -> DataFrame:
     """Revenue per secondary category; ``level`` 1 is the largest. The null category has no level."""
-    v = valid_current_lines(spark, data_dir)
     agg = v.groupBy("category_2").agg(F.sum("total_price").alias("revenue"))
     w = Window.partitionBy(F.col("category_2").isNull()).orderBy(F.desc("revenue"), F.asc("category_2"))
     level = F.when(F.col("category_2").isNotNull(), F.row_number().over(w))
     return agg.select("category_2", level.cast("int").alias("level"), "revenue")
 
 
+def revenue_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per secondary category; ``level`` 1 is the largest. The null category has no level."""
+    return revenue_by_subcategory_of(valid_current_lines(spark, data_dir))
+
+
 def sales_by_category_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per primary category with dollar text, as in the category summary table."""
     v = valid_current_lines(spark, data_dir)
@@ -207,18 +211,28 @@ def yearly_cumulative_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_sum(years, "sales", "cumulative_sales", ["year"])
 
 
-def yearly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_sales_trend_of(v: DataFrame) -> DataFrame:
     """Least-squares line of yearly sales on year, with fitted values."""
-    years = sales_by_year_of(valid_current_lines(spark, data_dir))
+    years = sales_by_year_of(v)
     return linear_trend(years, "year", "sales").select("year", "sales", "slope", "intercept", "fitted")
 
 
-def revenue_by_year_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of yearly sales on year, with fitted values."""
+    return yearly_sales_trend_of(valid_current_lines(spark, data_dir))
+
+
+def revenue_by_year_labelled_of(v: DataFrame) -> DataFrame:
     """Yearly revenue with a label in millions of dollars, such as ``$11.29M``."""
-    years = sales_by_year_of(valid_current_lines(spark, data_dir)).withColumnRenamed("sales", "revenue")
+    years = sales_by_year_of(v).withColumnRenamed("sales", "revenue")
     return with_dollar_text(years, "revenue", "label", scale=1e-6, suffix="M")
 
 
+def revenue_by_year_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue with a label in millions of dollars, such as ``$11.29M``."""
+    return revenue_by_year_labelled_of(valid_current_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Orders and shops
 
