@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from table_checks import assert_same_rows
 
 from velostat.operators.orderlines import rejected_lines, wide_table
-from velostat.plans.upsert import merge_files
+from velostat.plans.ingest import ingest_order_workbooks
+from velostat.plans.upsert import merge_files, upsert_orderline_corrections
 from velostat.sources.tables import BIKES_SCHEMA, BIKESHOPS_SCHEMA, ORDERLINES_SCHEMA
 from velostat.sources.workbooks import ingest_files
 
@@ -59,7 +61,7 @@ def test_current_versions_and_rejects(spark):
 def test_merge_one_file_at_a_time_equals_one_merge(spark, tmp_path):
     delivered, bikes, shops = _tables(spark)
     one_by_one = merge_files(spark, delivered, bikes, shops, str(tmp_path / "a"), files_per_merge=1)
-    at_once = merge_files(spark, delivered, bikes, shops, str(tmp_path / "b"))
+    at_once = merge_files(spark, delivered, bikes, shops, str(tmp_path / "b"), files_per_merge=99)
     cols = one_by_one.columns
     assert cols == at_once.columns
     assert_same_rows([tuple(r) for r in one_by_one.collect()], [tuple(r) for r in at_once.select(*cols).collect()])
@@ -74,6 +76,43 @@ def test_merge_one_file_at_a_time_equals_one_merge(spark, tmp_path):
     assert_same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in at_once.collect()])
 
 
+def test_a_merge_rewrites_only_the_buckets_of_its_orders(spark, tmp_path):
+    _, bikes, shops = _tables(spark)
+    # Made-up deliveries: orders far apart, then a correction of one of them, then its removal.
+    far = 10_000_000
+    first = [("f0.xlsx", i, far * i, 1, D, 10, 1, 1.0, T0) for i in range(1, 9)]
+    second = [("f1.xlsx", 1, far * 3, 1, D, 10, 1, 7.0, T1)]
+    third = [("f2.xlsx", 1, far * 3, 1, D, 99, 1, 7.0, T2)]
+    out = str(tmp_path)
+    for rows, quantity in ((first, 1.0), (first + second, 7.0), (first + second + third, None)):
+        merged = merge_files(spark, spark.createDataFrame(rows, ORDERLINES_SCHEMA), bikes, shops, out)
+        assert {r.order_id: r.quantity for r in merged.collect()}.get(far * 3) == quantity
+        assert merged.count() == (8 if quantity else 7)
+    log = {r.source_file: r.state for r in spark.read.parquet(f"{out}/merge_log").collect()}
+    assert len(log["f0.xlsx"]) > 1 and len(log["f1.xlsx"]) == len(log["f2.xlsx"]) == 1
+
+
+def test_replaced_tables_are_noticed(spark, tmp_path):
+    delivered, bikes, shops = _tables(spark)
+    folder = str(tmp_path)
+
+    def deliver(lines, products):
+        for name, df in (("orderlines", lines), ("bikes", products), ("bikeshops", shops)):
+            df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    def prices():
+        return {(r.order_id, r.order_line): r.total_price for r in upsert_orderline_corrections(spark, folder).collect()}
+
+    deliver(delivered, bikes)
+    assert prices() == {(100, 1): 5000.0, (101, 1): 3000.0}
+    assert ingest_order_workbooks(spark, folder).count() == 4
+    deliver(delivered, bikes.withColumn("price", F.col("price") * 2))
+    assert prices() == {(100, 1): 10000.0, (101, 1): 6000.0}
+    deliver(delivered.where("source_file <> 'f2.xlsx'"), bikes)
+    assert prices() == {(100, 1): 5000.0, (101, 1): 1000.0}
+    assert ingest_order_workbooks(spark, folder).count() == 3
+
+
 def test_ingest_files_skips_loaded_files(spark, tmp_path):
     delivered, bikes, shops = _tables(spark)
     out = str(tmp_path / "ingest")

@@ -6,23 +6,27 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from table_checks import data_dir
 
 from velostat.functions.dates import parse_ymd
 from velostat.functions.formats import dollar_text, percent_digits, percent_text, with_dollar_text
 from velostat.functions.text import concat_or_null, fill_template, remove_first, split_pieces, trim_whitespace
-from velostat.operators.categories import lump_top_n, levels_by_text, ordered_report
+from velostat.operators.categories import levels_by_text, lump_top_n, ordered_report
 from velostat.operators.distributions import boxplot_outliers, boxplot_stats, histogram, kernel_density
 from velostat.operators.features import model_features
 from velostat.operators.joins import left_join
 from velostat.operators.ordinal import exact_quantiles, global_ntile, with_global_position
 from velostat.operators.periods import linear_trend, period_change, running_sum
 from velostat.operators.sketches import distinct_per_group, heavy_hitters
+from velostat.plans.catalog import expected_prices
 from velostat.plans.lines import with_quartile_band
+from velostat.sources.tables import read_bikes
 
 
 def test_left_join_null_keys_match_and_duplicates_fan_out(spark):
@@ -251,3 +255,28 @@ def test_distinct_per_group(spark):
     df = spark.createDataFrame(rows, "g string, k long")
     got = {r.g: r.estimate for r in distinct_per_group(df, "g", "k").collect()}
     assert got == {"m1": 50, "m2": 5000}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_expected_prices_ignore_the_own_price(spark, name):
+    bikes = read_bikes(spark, data_dir(name))
+    rows = {r.bike_id: r for r in expected_prices(bikes).collect()}
+    assert len(rows) == bikes.count()
+    # No worse than the mean of the others with the same category and frame.
+    groups: dict = {}
+    for b in bikes.where("price is not null").collect():
+        pieces = (b.description or "").split(" - ") + [None, None]
+        groups.setdefault((pieces[0] or None, pieces[2]), []).append(b)
+    prices = [b.price for g in groups.values() for b in g]
+    plain = 0.0
+    for group in groups.values():
+        for b in group:
+            rest = (sum(x.price for x in group), len(group)) if len(group) > 1 else (sum(prices), len(prices))
+            plain += (b.price - (rest[0] - b.price) / (rest[1] - 1)) ** 2
+    assert sum(r.gap**2 for r in rows.values() if r.gap is not None) <= 1.05 * plain
+    # Another price for a product changes what is expected of others, not of itself.
+    one = next(i for i, r in rows.items() if r.price is not None)
+    changed = bikes.withColumn("price", F.when(F.col("bike_id") == one, 1e6).otherwise(F.col("price")))
+    assert math.isclose({r.bike_id: r for r in expected_prices(changed).collect()}[one].expected_price, rows[one].expected_price, rel_tol=1e-9)
+    single = expected_prices(bikes.where(F.col("bike_id") == one)).first()
+    assert single.expected_price is None and single.gap is None

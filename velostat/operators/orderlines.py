@@ -78,7 +78,7 @@ def current_versions(orderlines: DataFrame, extra: list[str] | None = None) -> D
     latest = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER + payload])).alias("_v")
     aggs = [latest]
     if extra and "versions" in extra:
-        aggs.append(F.count_distinct(*VERSION_ORDER).alias("versions"))
+        aggs.append(F.count_distinct(F.struct(*ORDERLINE_COLUMNS)).alias("versions"))
     keyed = orderlines.where(has_key(orderlines)).repartition(*KEY)
     grouped = keyed.groupBy(*KEY).agg(*aggs)
     cols = [F.col(f"_v.{c}").alias(c) if c not in KEY else F.col(c) for c in ORDERLINE_COLUMNS]

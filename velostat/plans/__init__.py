@@ -82,6 +82,7 @@ REPORTS = {
     "supersix_over_6000": catalog.supersix_over_6000,
     "cheapest_five_bikes": catalog.cheapest_five_bikes,
     "catalog_head": catalog.catalog_head,
+    "expected_bike_prices": catalog.expected_bike_prices,
     "split_bike_description": catalog.split_bike_description,
     "model_keyword_flags": catalog.model_keyword_flags,
     "bike_model_features": catalog.bike_model_features,
@@ -94,6 +95,8 @@ REPORTS = {
     "late_orderlines": quality.late_orderlines,
     "orderline_rejects": quality.orderline_rejects,
     "orderline_quality_report": quality.orderline_quality_report,
+    "load_csv_exports": ingest.load_csv_exports,
+    "load_workbooks": ingest.load_workbooks,
     "ingest_bikes": ingest.ingest_bikes,
     "ingest_bikeshops": ingest.ingest_bikeshops,
     "ingest_order_workbooks": ingest.ingest_order_workbooks,

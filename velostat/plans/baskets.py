@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.operators.joins import broadcast_if_small
@@ -78,28 +83,44 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(valid_current_lines(spark, data_dir))
 
 
+def likeness_of(shops: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All products in order, and the likeness of every two of them: the shops that bought both over the
+    geometric mean of the shops that bought each. It has the size of the catalog squared."""
+    counts = dict(shops.select(F.explode("products").alias("p")).groupBy("p").agg(F.count(F.lit(1)).alias("n")).collect())
+    products = np.array(sorted(counts), np.int64)
+    alike = np.zeros((len(products), len(products)))
+    for first, second, both in shared_baskets(shops).toLocalIterator():
+        i, j = np.searchsorted(products, (first, second))
+        alike[i, j] = alike[j, i] = both / math.sqrt(counts[first] * counts[second])
+    return products, alike
+
+
 def suggestions(v: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` products for each shop that it has not bought, by how much they go with what it buys.
 
-    Two products are alike as far as the same shops buy them: the shops that bought both over the geometric
-    mean of the shops that bought each. A product's score for a shop adds up its likeness to everything
-    the shop has bought; scores that differ by rounding only go by product.
+    A product's score for a shop adds up its likeness to everything the shop has bought. Scores of many
+    shops are one matrix product, so each task scores its own shops and nothing is shuffled; scores that
+    differ by rounding only go by product.
     """
     shops = baskets_of(v, "customer_id")
-    pairs = shared_baskets(shops).join(basket_counts(shops, "1"), "product_id_1").join(basket_counts(shops, "2"), "product_id_2")
-    likeness = F.col("baskets") / F.sqrt(F.col("baskets_1").cast("double") * F.col("baskets_2"))
-    one_way = pairs.select(F.col("product_id_1").alias("bought"), F.col("product_id_2").alias("product_id"), likeness.alias("likeness"))
-    both_ways = one_way.union(one_way.select("product_id", "bought", "likeness"))
-    # All products that go with a bought one travel in one row; there are as many rows as products.
-    alike = both_ways.groupBy("bought").agg(F.collect_list(F.struct("product_id", "likeness")).alias("alike")).checkpoint()
-    bought = shops.select("customer_id", "products", F.explode("products").alias("bought"))
-    candidates = bought.join(broadcast_if_small(alike), "bought").select(
-        "customer_id", F.inline(F.filter("alike", lambda a: ~F.array_contains("products", a["product_id"])))
-    )
-    scores = candidates.groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"))
-    best = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), "product_id")
-    placed = scores.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n)
-    return placed.select("customer_id", "place", "product_id", "score")
+    shared = v.sparkSession.sparkContext.broadcast(likeness_of(shops))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products, alike = shared.value
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                rows = batch.slice(at, 1024)
+                bought = np.zeros((rows.num_rows, len(products)))
+                row = np.repeat(np.arange(rows.num_rows), rows.column("products").value_lengths().to_numpy())
+                bought[row, np.searchsorted(products, rows.column("products").flatten().to_numpy())] = 1
+                scores = np.where(bought > 0, 0, bought @ alike)
+                order = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :n]
+                found = np.take_along_axis(scores, order, axis=1)
+                shop, place = np.nonzero(found > 0)
+                columns = [rows.column("customer_id").to_numpy()[shop], place.astype(np.int32) + 1, products[order[shop, place]], found[shop, place]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["customer_id", "place", "product_id", "score"])
+
+    return shops.mapInArrow(best, "customer_id long, place int, product_id long, score double")
 
 
 def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:

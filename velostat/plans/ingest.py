@@ -3,18 +3,15 @@ loaded table (or the load log)."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velostat.session import job_dir, run_dir
 from velostat.sources.catalog import load_bikes, load_bikeshops
-from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines
+from velostat.sources.export import read_export_files
+from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines, read_source_files, table_stamp
 from velostat.sources.workbooks import ingest_files
-
-
-def _stable(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode()).hexdigest()[:16]
+from velostat.sources.xlsx import typed_layouts, workbook_cells
 
 
 def ingest_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,15 +27,40 @@ def ingest_bikeshops(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_order_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered order-line files incrementally and return the per-file load log.
 
-    The job keeps its raw table, quarantine and log in a folder fixed for ``data_dir``, so a
-    second run loads nothing new and returns the same log.
+    The job keeps its raw table, quarantine and log in a folder of their own for the tables of ``data_dir``,
+    so a second run loads nothing new and returns the same log; a replaced table is loaded anew.
     """
-    out = job_dir(spark, "orderline_ingest", _stable(data_dir))
+    out = job_dir(spark, "orderline_ingest", table_stamp(spark, data_dir, "orderlines", "bikes", "bikeshops"))
     return ingest_files(
         spark, read_orderlines(spark, data_dir), read_bikes(spark, data_dir), read_bikeshops(spark, data_dir), out
     )
 
 
+def load_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV exports; typed rows and malformed records are stored apart."""
+    out = f"{run_dir(spark, 'csv_exports')}/records"
+    records = read_export_files(read_source_files(spark, data_dir, ".csv"))
+    records.withColumn("accepted", F.col("malformed").isNull()).write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(records.schema).parquet(out).select(*records.columns)
+
+
+def load_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first sheet of every delivered workbook as one row per value.
+
+    Beside these rows the job stores the files that could not be read, with the reason, and one typed table
+    for each kind of workbook.
+    """
+    out = run_dir(spark, "workbooks")
+    decoded = workbook_cells(read_source_files(spark, data_dir, ".xlsx"))
+    decoded.write.parquet(f"{out}/decoded")
+    decoded = spark.read.parquet(f"{out}/decoded")
+    decoded.where("problem is not null").select("file_id", "problem").write.parquet(f"{out}/unreadable")
+    cells = decoded.where("problem is null").drop("problem")
+    for k, (_, table) in enumerate(typed_layouts(cells)):
+        table.write.parquet(f"{out}/tables/{k}")
+    return cells
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), each an independent statement of a report above, for the tests.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,26 +34,69 @@ def share_vectors(shares: DataFrame) -> DataFrame:
     return placed.select("customer_id", mix.alias("mix"))
 
 
-def segment_shops(vectors: DataFrame, segments: int = 4, starts: int = 12) -> DataFrame:
-    """``customer_id`` and ``segment`` (from 1), with the least squared distances to the segments' means
-    that ``starts`` runs of k-means find. Fewer distinct vectors than segments leave some of them empty."""
-    points = vectors.select("customer_id", array_to_vector("mix").alias("features")).persist()
-    try:
-        if points.isEmpty():
-            return points.select("customer_id", F.lit(1).alias("segment"))
-        models = [KMeans(k=segments, seed=s, maxIter=200, tol=1e-9).fit(points) for s in range(starts)]
-        best = min(models, key=lambda m: m.summary.trainingCost)
-        return best.transform(points).select("customer_id", (F.col("prediction") + 1).cast("int").alias("segment"))
-    finally:
-        points.unpersist()
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+    return squares.argmin(axis=1), squares.min(axis=1)
+
+
+def spread_centres(points: np.ndarray, segments: int, starts: int, steps: int = 50) -> np.ndarray:
+    """The best centres that ``starts`` runs of k-means find for ``points``, each from points far apart."""
+    found = []
+    for seed in range(starts):
+        rng = np.random.default_rng(seed)
+        centres = points[rng.integers(len(points), size=1)]
+        while len(centres) < segments:
+            gap = _nearest(points, centres)[1]
+            far = rng.choice(len(points), p=gap / gap.sum()) if gap.sum() > 0 else 0
+            centres = np.vstack([centres, points[far]])
+        for _ in range(steps):
+            segment = _nearest(points, centres)[0]
+            moved = np.array([points[segment == s].mean(axis=0) if (segment == s).any() else centres[s] for s in range(segments)])
+            if np.allclose(moved, centres, rtol=0, atol=1e-12):
+                break
+            centres = moved
+        found.append((_nearest(points, centres)[1].sum(), seed, centres))
+    return min(found, key=lambda f: f[:2])[2]
+
+
+def segment_shops(vectors: DataFrame, segments: int = 4, starts: int = 20, sample: int = 10_000, rounds: int = 50) -> DataFrame:
+    """``customer_id`` and ``segment`` (from 1) by k-means: every shop is nearest to the mean of its segment.
+
+    The starting centres come from a sample of at most ``sample`` shops; they are then moved to the means of
+    all shops, one grouped pass a round, until they stay. Fewer distinct vectors than segments leave some
+    segments empty.
+    """
+    picked = np.array([r.mix for r in vectors.orderBy(F.xxhash64("customer_id")).limit(sample).collect()])
+    if not len(picked):
+        return vectors.select("customer_id", F.lit(1).alias("segment"))
+    centres = spread_centres(picked, segments, starts)
+
+    def assign(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segment, _ = _nearest(batch.column("mix").flatten().to_numpy().reshape(batch.num_rows, -1), centres)
+            yield pa.RecordBatch.from_arrays([batch.column("customer_id"), pa.array(segment + 1, pa.int32()), batch.column("mix")], ["customer_id", "segment", "mix"])
+
+    def assigned(centres: np.ndarray) -> DataFrame:
+        return vectors.mapInArrow(lambda batches: assign(batches, centres), "customer_id long, segment int, mix array<double>")
+
+    for _ in range(rounds):
+        moved = centres.copy()
+        means = assigned(centres).select("segment", F.posexplode("mix")).groupBy("segment", "pos").agg(F.avg("col").alias("mean"))
+        for segment, place, mean in means.collect():
+            moved[segment - 1, place] = mean
+        still = np.allclose(moved, centres, rtol=0, atol=1e-9)
+        centres = moved
+        if still:
+            break
+    return assigned(centres).drop("mix")
 
 
 def write_segments(spark: SparkSession, v: DataFrame, out_dir: str) -> DataFrame:
     """Write the shops' segments, and each segment's mean share per category pair; return the segments."""
-    v_shares = category_shares(v)
-    v_shares.write.parquet(f"{out_dir}/shares")
+    category_shares(v).write.parquet(f"{out_dir}/shares")
     shares = spark.read.parquet(f"{out_dir}/shares")
-    segment_shops(share_vectors(shares)).write.parquet(f"{out_dir}/segments")
+    share_vectors(shares).write.parquet(f"{out_dir}/vectors")
+    segment_shops(spark.read.parquet(f"{out_dir}/vectors")).write.parquet(f"{out_dir}/segments")
     segments = spark.read.parquet(f"{out_dir}/segments")
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("shops"))
     totals = shares.join(segments, "customer_id").groupBy("segment", *CATEGORY).agg(F.sum("share").alias("share"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BIKES_SCHEMA = T.StructType(
@@ -55,11 +56,20 @@ ORDER_EXPORT_SCHEMA = T.StructType(
     ]
 )
 
+SOURCE_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "bikes": BIKES_SCHEMA,
     "bikeshops": BIKESHOPS_SCHEMA,
     "orderlines": ORDERLINES_SCHEMA,
     "order_export": ORDER_EXPORT_SCHEMA,
+    "source_files": SOURCE_FILES_SCHEMA,
 }
 
 
@@ -86,3 +96,19 @@ def read_orderlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_export")
+
+
+def read_source_files(spark: SparkSession, data_dir: str, ending: str) -> DataFrame:
+    """Delivered files whose name ends in ``ending``, in any case."""
+    files = read_table(spark, data_dir, "source_files")
+    return files.where(F.lower("file_name").endswith(ending))
+
+
+def table_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when a file of the named tables is added, replaced or removed.
+
+    It comes from the files' names, sizes and times, which are listed without reading the files."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    sums = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("all"))
+    found = sums.first()
+    return f"{found.n}-{found.all % 2**64:016x}"

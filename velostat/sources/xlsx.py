@@ -1,11 +1,12 @@
-"""Read monthly order-line workbooks (.xlsx) as a DataFrame, decoded in parallel per workbook.
-
-Spark has no Excel source, so the files are listed with the ``binaryFile`` source and each
-workbook is decoded on an executor inside ``mapInPandas``: the first sheet's cells are read with
-the standard library's zip and XML parsers (shared and inline strings, sparse cells, date serial
-numbers). A workbook cannot be split, so parallelism is per file. Every row is stamped with its
-file name and its value in the blank-header column (the sheet row number); the load time is the
-file's modification time.
+"""Read Excel workbooks (.xlsx) with Spark, whichever program wrote them.
+
+Spark has no Excel source, so each workbook is decoded by one task with the standard zip and XML parsers.
+A workbook cannot be split; parallelism is per file. ``first_sheet`` gives the cells of the sheet that the
+workbook lists first: strings may be shared, written in place or split into runs, rows and cells may lack
+references, tags may have prefixes, and dates may count from 1900 or 1904.
+
+``read_workbooks`` loads a folder of order-line workbooks with their fixed columns. ``workbook_cells``
+takes any workbooks and finds header names and column types by itself.
 """
 
 from __future__ import annotations
@@ -17,24 +18,30 @@ import os
 import posixpath
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.session import ship_package
 from velostat.sources.tables import ORDERLINES_SCHEMA
 
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-_CELL_REF = re.compile(r"([A-Z]+)")
+Value = str | float | dt.datetime
+
+# Numbers of the built-in cell formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a format text that are shown as they are or only colour it, and so do not make it a date.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+_LAST_SERIAL = 2_958_466  # the day after 9999-12-31
 
 # Workbook headers and the columns they fill: the blank header holds the sheet row number.
 HEADER_COLUMNS = {
-    "...1": "row_index",
     "": "row_index",
+    "...1": "row_index",
     "order.id": "order_id",
     "order.line": "order_line",
     "order.date": "order_date",
@@ -42,102 +49,231 @@ HEADER_COLUMNS = {
     "product.id": "product_id",
     "quantity": "quantity",
 }
-_NUMERIC = {"row_index", "order_id", "order_line", "customer_id", "product_id"}
+_WHOLE = {"row_index", "order_id", "order_line", "customer_id", "product_id"}
+CELLS = (
+    "file_id long, row_index long, column_index int, column_name string, column_type string, text_value string,"
+    " number_value double, date_value timestamp_ntz, problem string"
+)
 
 
-def _column_index(ref: str) -> int:
-    letters = _CELL_REF.match(ref).group(1)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
+def _name(element: ElementTree.Element) -> str:
+    """An element's name without its namespace."""
+    return element.tag.rpartition("}")[2]
 
 
-def _shared_strings(book: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    out = []
-    with book.open("xl/sharedStrings.xml") as fh:
-        for _, el in ElementTree.iterparse(fh):
-            if el.tag == _NS + "si":
-                out.append("".join(t.text or "" for t in el.iter(_NS + "t")))
-                el.clear()
-    return out
+def _all(element: ElementTree.Element, name: str) -> Iterator[ElementTree.Element]:
+    return (e for e in element.iter() if _name(e) == name)
 
 
-def _first_sheet(book: zipfile.ZipFile) -> str:
-    """Path of the sheet that the workbook lists first, whatever its file is called."""
-    sheet = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{_NS}sheets/{_NS}sheet")
-    wanted = sheet.get("{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id")
-    for link in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
-        if link.get("Id") == wanted:
-            return posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-    raise ValueError("the workbook has no first sheet")
+def _text(element: ElementTree.Element) -> str:
+    """Text of a string element; its runs are joined, and reading aids left out."""
+    own = [e for e in element if _name(e) == "t"] + [t for run in element if _name(run) == "r" for t in run if _name(t) == "t"]
+    return "".join(t.text or "" for t in own)
 
 
-def _number(value: object) -> float | None:
-    """A cell's number, also when it is stored as text."""
+def _attribute(element: ElementTree.Element, name: str) -> str | None:
+    return next((v for k, v in element.items() if k.rpartition("}")[2] == name), None)
+
+
+def _serial_date(serial: float, since_1904: bool) -> dt.datetime | None:
+    """The date that a number of days stands for, to the second; None beyond the calendar."""
+    if not 0 <= serial < _LAST_SERIAL:
+        return None
+    if since_1904:
+        start = dt.datetime(1904, 1, 1)
+    else:  # the calendar from 1900 counts a 29 February that did not exist
+        start = dt.datetime(1899, 12, 31) if serial < 60 else dt.datetime(1899, 12, 30)
     try:
-        number = float(value)
-    except (TypeError, ValueError):
+        return start + dt.timedelta(seconds=round(serial * 86_400))
+    except OverflowError:
         return None
-    return number if math.isfinite(number) else None
 
 
-def _sheet_rows(book: zipfile.ZipFile, strings: list[str]) -> Iterator[dict[int, object]]:
-    """Cells of the first sheet, row by row, as {column index: value}."""
-    with book.open(_first_sheet(book)) as fh:
-        for _, el in ElementTree.iterparse(fh):
-            if el.tag != _NS + "row":
-                continue
-            cells: dict[int, object] = {}
-            for c in el.iter(_NS + "c"):
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    value: object = "".join(t.text or "" for t in c.iter(_NS + "t"))
-                else:
-                    v = c.find(_NS + "v")
-                    if v is None or v.text is None:
-                        continue
-                    if kind == "e":  # an error such as #N/A is a missing value
+class Workbook:
+    """The parts of a workbook that are needed to read its first sheet."""
+
+    def __init__(self, content: bytes):
+        self.zip = zipfile.ZipFile(io.BytesIO(content))
+        book = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
+        links = ElementTree.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
+        target = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/") for link in links}
+        kinds = {(link.get("Type") or "").rpartition("/")[2]: target[link.get("Id")] for link in links}
+        self.sheet = next((target[_attribute(s, "id")] for s in _all(book, "sheet")), None)
+        if self.sheet is None:
+            raise ValueError("the workbook has no sheet")
+        self.since_1904 = any(p.get("date1904") in ("1", "true") for p in _all(book, "workbookPr"))
+        self.strings: list[str] = []
+        if kinds.get("sharedStrings") in self.zip.namelist():
+            with self.zip.open(kinds["sharedStrings"]) as file:
+                for _, element in ElementTree.iterparse(file):
+                    if _name(element) == "si":
+                        self.strings.append(_text(element))
+                        element.clear()
+        self.dates = self._date_styles(kinds["styles"]) if kinds.get("styles") in self.zip.namelist() else []
+
+    def _date_styles(self, path: str) -> list[bool]:
+        """For each cell style, whether it shows a number as a date or time."""
+        styles = ElementTree.fromstring(self.zip.read(path))
+        own = {f.get("numFmtId"): _FORMAT_LITERALS.sub("", f.get("formatCode") or "") for f in _all(styles, "numFmt")}
+        formats = [x.get("numFmtId") or "0" for group in _all(styles, "cellXfs") for x in group]
+        return [bool(re.search("[dmyhs]", own[f], re.IGNORECASE)) if f in own else int(f) in DATE_FORMATS for f in formats]
+
+    def value(self, cell: ElementTree.Element) -> Value | None:
+        """A cell's value; None if it is empty, blank or an error."""
+        kind = cell.get("t")
+        raw = next((v.text for v in cell if _name(v) == "v"), None)
+        if kind == "inlineStr":
+            value: Value | None = next((_text(s) for s in cell if _name(s) == "is"), None)
+        elif raw is None or kind == "e":
+            return None
+        elif kind == "s":
+            value = self.strings[int(raw)]
+        elif kind == "str":
+            value = raw
+        elif kind == "b":
+            value = "TRUE" if raw.strip() in ("1", "true") else "FALSE"
+        elif kind == "d":
+            value = dt.datetime.fromisoformat(raw.strip()).replace(tzinfo=None)
+        else:
+            value = float(raw)
+            style = int(cell.get("s") or 0)
+            if style < len(self.dates) and self.dates[style]:
+                value = _serial_date(value, self.since_1904) or value
+        return (value.strip() or None) if isinstance(value, str) else value
+
+    def rows(self) -> Iterator[tuple[int, dict[int, Value]]]:
+        """Row number and values by column number (both from 1) of each row that has values."""
+        number = 0
+        with self.zip.open(self.sheet) as file:
+            for _, row in ElementTree.iterparse(file):
+                if _name(row) != "row":
+                    continue
+                number = int(row.get("r") or number + 1)
+                values, column = {}, 0
+                for cell in row:
+                    if _name(cell) != "c":
                         continue
-                    value = strings[int(v.text)] if kind == "s" else v.text if kind in ("str", "d") else float(v.text)
-                cells[_column_index(c.get("r"))] = value
-            el.clear()
-            yield cells
+                    column = _column_number(cell.get("r")) if cell.get("r") else column + 1
+                    value = self.value(cell)
+                    if value is not None:
+                        values[column] = value
+                row.clear()
+                if values:
+                    yield number, values
+
+
+def _column_number(reference: str) -> int:
+    """The column of a cell reference such as ``AB12``."""
+    number = 0
+    for letter in reference.upper():
+        if not "A" <= letter <= "Z":
+            break
+        number = number * 26 + ord(letter) - 64
+    return number
+
 
+def _shown(value: Value) -> str:
+    if isinstance(value, float) and value.is_integer():
+        return str(int(value))
+    return str(value)
 
-def _serial_to_datetime(value: object) -> dt.datetime | None:
-    if not isinstance(value, float):
+
+# ---------------------------------------------------------------------------------------------
+# Any workbook, as one row per cell.
+
+
+def column_names(header: dict[int, Value], columns: set[int]) -> dict[int, str]:
+    """Names of the columns; a blank or repeated one gets ``...`` and its place."""
+    times = Counter(_shown(v) for v in header.values())
+    names = {c: _shown(header[c]) if c in header else "" for c in columns}
+    return {c: n if times[n] == 1 else f"{n}...{c}" for c, n in names.items()}
+
+
+def sheet_cells(content: bytes) -> list[tuple]:
+    """The values below the header of a workbook's first sheet: row, column, column name and type, and the
+    value as text, number or date."""
+    rows = Workbook(content).rows()
+    _, header = next(rows, (0, {}))
+    cells = [(row, column, value) for row, values in rows for column, value in values.items()]
+    kinds: dict[int, set[type]] = {}
+    for _, column, value in cells:
+        kinds.setdefault(column, set()).add(type(value))
+    names = column_names(header, set(kinds))
+    types = {c: "text" if str in k else "number" if float in k else "date" for c, k in kinds.items()}
+    return [(r, c, names[c], types[c], *(v if isinstance(v, t) else None for t in (str, float, dt.datetime))) for r, c, v in cells]
+
+
+def _cells_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [part.split()[0] for part in CELLS.split(", ")]
+    kinds = (pa.int64(), pa.int64(), pa.int32(), *(pa.string(),) * 3, pa.float64(), pa.timestamp("us"), pa.string())
+    for batch in batches:
+        for file_id, content in zip(batch.column("file_id").to_pylist(), batch.column("content")):
+            try:
+                rows = [(file_id, *cell, None) for cell in sheet_cells(content.as_py())]
+            except (zipfile.BadZipFile, ElementTree.ParseError, EOFError, KeyError, IndexError, ValueError, OSError) as error:
+                rows = [(file_id, *(None,) * 7, f"{type(error).__name__}: {error}")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(names), kinds)], names)
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """One row per value of the first sheets of ``files`` (``file_id``, ``content``); a file that cannot be
+    read gives one row with its ``problem`` alone."""
+    ship_package(files.sparkSession)
+    return files.select("file_id", "content").repartition("file_id").mapInArrow(_cells_of_files, CELLS)
+
+
+def typed_layouts(cells: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
+    """For each set of column names, one table with a typed column for each name.
+
+    A column that is text in one file is text in all; there are as many layouts as kinds of workbooks.
+    """
+    per_file = cells.groupBy("file_id").agg(F.array_sort(F.collect_set("column_name")).alias("names"))
+    types = cells.select("file_id", "column_name", "column_type").distinct().join(per_file, "file_id")
+    found: dict[tuple[str, ...], dict[str, set[str]]] = {}
+    for names, column, kind in types.select("names", "column_name", "column_type").distinct().collect():
+        found.setdefault(tuple(names), {}).setdefault(column, set()).add(kind)
+    for names, kinds in sorted(found.items()):
+        own = cells.join(per_file.where(F.col("names") == F.array(*map(F.lit, names))).select("file_id"), "file_id", "left_semi")
+        as_text = F.coalesce("text_value", F.col("number_value").cast("string"), F.col("date_value").cast("string"))
+        value = {c: as_text if "text" in k or len(k) > 1 else F.col(f"{next(iter(k))}_value") for c, k in kinds.items()}
+        columns = [F.first(F.when(F.col("column_name") == c, value[c]), ignorenulls=True).alias(c) for c in names]
+        yield list(names), own.groupBy("file_id", "row_index").agg(*columns)
+
+
+# ---------------------------------------------------------------------------------------------
+# Order-line workbooks, with fixed columns.
+
+
+def _number(value: Value | None) -> float | None:
+    """A cell's number, also when it is stored as text."""
+    try:
+        number = float(value)
+    except (TypeError, ValueError):
         return None
-    micros = round(value * 86_400_000_000)
-    return _EXCEL_EPOCH + dt.timedelta(microseconds=micros)
+    return number if math.isfinite(number) else None
 
 
 def decode_workbook(name: str, content: bytes, loaded_at: dt.datetime) -> pd.DataFrame:
-    """All rows of one workbook's first sheet with the order-line columns."""
-    book = zipfile.ZipFile(io.BytesIO(content))
-    rows = _sheet_rows(book, _shared_strings(book))
-    header = next(rows, {})
-    columns = {i: HEADER_COLUMNS.get(str(h).strip()) for i, h in header.items()}
-    if 0 not in header:
-        columns[0] = "row_index"
+    """All rows of an order-line workbook, stamped with its name and load time."""
+    book = Workbook(content)
+    rows = book.rows()
+    _, header = next(rows, (0, {}))
+    columns = {c: HEADER_COLUMNS.get(_shown(header.get(c, ""))) for c in range(1, max(header, default=0) + 1)}
     records = []
-    for cells in rows:
-        rec: dict[str, object] = {"source_file": name, "loaded_at": loaded_at}
-        for i, target in columns.items():
-            if target is None:
+    for _, values in rows:
+        record: dict[str, object] = {"source_file": name, "loaded_at": loaded_at}
+        for column, target in columns.items():
+            value = values.get(column)
+            if target is None or record.get(target) is not None:
                 continue
-            value = _number(cells.get(i))
             if target == "order_date":
-                rec[target] = _serial_to_datetime(value)
-            elif target in _NUMERIC:
-                rec[target] = int(value) if value is not None and value.is_integer() else None
+                record[target] = _serial_date(value, book.since_1904) if isinstance(value, float) else value if isinstance(value, dt.datetime) else None
             else:
-                rec[target] = value
-        records.append(rec)
+                number = _number(value)
+                record[target] = number if target not in _WHOLE else int(number) if number is not None and number.is_integer() else None
+        records.append(record)
     frame = pd.DataFrame.from_records(records, columns=[f.name for f in ORDERLINES_SCHEMA.fields])
-    for c in _NUMERIC:
+    for c in _WHOLE:
         frame[c] = frame[c].astype("Int64")
     frame["quantity"] = frame["quantity"].astype("float64")
     return frame
