@@ -1,12 +1,14 @@
 """Removal of passages that occur earlier in the corpus, word for word.
 
-Every window of words is assigned to the smallest hash of the short word runs in it, its anchor. Equal
-windows have equal anchors, and neighbouring windows mostly share one, so a text turns into a few
-stretches with an anchor each. Only stretches whose anchor occurs more than once are looked at again:
-their words go to the shard of the anchor. A shard builds an FM-index over its stretches in corpus order
-and searches all their windows backwards; windows that occur earlier are reported as intervals. Stretches
-with the same words as an earlier one are covered at once. An anchor that is too common for one shard is
-taken apart: its stretches, and then the windows of those that differ, are grouped by their words.
+Every window of words is assigned to one of the short word runs in it, its anchor: the one with the smallest
+hash among those that are not common in the corpus. Equal windows have equal anchors, and neighbouring
+windows mostly share one, so a text turns into a few stretches with an anchor each. Only stretches whose
+anchor occurs more than once are looked at again: their words go to the shard of the anchor. A shard builds
+an FM-index over its stretches in corpus order and searches all their windows backwards; windows that occur
+earlier are reported as intervals.
+
+A passage that very many documents share has common runs only, whatever stands around it, so its stretches
+are the same everywhere. Of these the first goes to a shard and the others are covered as a whole.
 """
 
 from __future__ import annotations
@@ -26,17 +28,29 @@ from velostat.session import ensure_checkpoint_dir
 RUN = 8  # words in a hashed run
 FILTER_SLICES = 64
 MAX_FILTER_BITS = 1 << 30
-STRETCHES = "anchor long, common boolean, doc_id long, start int, windows int, words binary"
+SALTS = 32
+STRETCHES = "anchor long, doc_id long, start int, windows int, words binary"
 
 
-def run_hashes(words: list[bytes], run: int) -> np.ndarray:
-    """A hash of each run of ``run`` words."""
+COMMON = 1 << 62  # added to the hash of a common run
+
+
+def run_hashes(words: list[bytes], run: int, begins: np.ndarray | None = None) -> np.ndarray:
+    """A hash below ``COMMON`` of each run of ``run`` words, or of those that begin at ``begins``."""
+    if begins is not None:  # only the words of these runs
+        words, begins = [words[k] for k in (begins[:, None] + np.arange(run)).ravel()], np.arange(len(begins)) * run
     word = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    out = np.zeros(len(word) - run + 1, np.uint64)
+    out = np.zeros(len(word) - run + 1 if begins is None else len(begins), np.uint64)
     for k in range(run):
-        out = (out ^ word[k : len(word) - run + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ (word[k : len(word) - run + 1 + k] if begins is None else word[begins + k])) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
-    return (out >> np.uint64(1)).astype(np.int64)
+    return (out >> np.uint64(2)).astype(np.int64)
+
+
+def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set."""
+    bit = hashes % (8 * len(marks))
+    return marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -49,15 +63,24 @@ def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window, and the hashes at all places where an anchor stands."""
+def anchors(words: list[bytes], window: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window, and the hashes at all places where an anchor stands.
+
+    Windows with common runs only are told apart by two of them; their anchors are at least ``COMMON``, and
+    their places are not given."""
     run = min(RUN, window)
     hashes = run_hashes(words, run)
+    hashes[marked(common, hashes)] += COMMON
     span = window - run + 1
     of_window = _sliding(hashes, span, np.minimum)
     low = np.full(span - 1, -1, np.int64)
     reached = _sliding(np.concatenate([low, of_window, low]), span, np.maximum)
-    return of_window, hashes[reached == hashes]
+    places = hashes[(reached == hashes) & (hashes < COMMON)]
+    often = of_window >= COMMON
+    if often.any():
+        greatest = _sliding(hashes, span, np.maximum)[often]
+        of_window[often] = COMMON + (of_window[often] - COMMON ^ (greatest - COMMON) * 31 % COMMON)
+    return of_window, places
 
 
 def repeated_intervals(rows: pa.Table, window: int) -> pa.Table:
@@ -94,12 +117,11 @@ def repeated_intervals(rows: pa.Table, window: int) -> pa.Table:
     return pa.table({n: np.concatenate(c) for n, c in zip(("doc_id", "first", "end"), zip(whole, parts))})
 
 
-def _anchor_filter(counts: DataFrame) -> np.ndarray:
-    """A bit for each hash value that an anchor with several places has; a fixed size at most."""
-    repeated = counts.where("n > 1").select("anchor")
+def hash_marks(hashes: DataFrame, most_bits: int = MAX_FILTER_BITS) -> np.ndarray:
+    """Bits of which each hash in the column ``anchor`` sets one; a fixed size at most."""
     bits = 1 << 20
-    wanted = 16 * repeated.count()
-    while bits < min(wanted, MAX_FILTER_BITS):
+    wanted = 16 * hashes.count()
+    while bits < min(wanted, most_bits):
         bits *= 2
     size = bits // FILTER_SLICES
 
@@ -110,79 +132,86 @@ def _anchor_filter(counts: DataFrame) -> np.ndarray:
         return pa.table({"slice": [int(place[0] // size)], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
     out = np.zeros((FILTER_SLICES, size // 8), np.uint8)
-    slices = repeated.groupBy(F.floor(F.col("anchor") % bits / size)).applyInArrow(fill, "slice long, marks binary")
+    slices = hashes.groupBy(F.floor(F.col("anchor") % bits / size)).applyInArrow(fill, "slice long, marks binary")
     for row in slices.toLocalIterator():
         out[row.slice] = np.frombuffer(row.marks, np.uint8)
     return out.ravel()
 
 
-def repeated_passages(documents: DataFrame, window: int = 20, common: int = 20_000, shard_stretches: int = 20_000) -> DataFrame:
+def common_runs(documents: DataFrame, window: int, common: int, stride: int) -> DataFrame:
+    """Hashes of runs that occur about ``common`` times or more, from one place in ``stride``.
+
+    The places are drawn anew in each document, since a passage may start at the same place in many. Which
+    runs are found decides only how the work is dealt, not what is removed."""
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = min(RUN, window)
+        for batch in batches:
+            found = [np.empty(0, np.int64)]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = text.split() if text else []
+                if len(words) >= window:
+                    steps = np.arange(0, len(words) - run + 1, stride)
+                    begins = steps + np.random.default_rng(abs(doc_id)).integers(0, stride, len(steps))
+                    found.append(run_hashes(words, run, begins[begins <= len(words) - run]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
+
+    places = documents.mapInArrow(some, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    return places.where(F.col("n") >= max(2, common // stride)).select("anchor")
+
+
+def repeated_passages(documents: DataFrame, window: int = 20, common: int = 1024, stride: int = 64, shard_stretches: int = 20_000) -> DataFrame:
     """``doc_id``, ``first`` and ``end``: words that belong to a window which also starts earlier.
 
-    ``documents`` has ``doc_id`` and ``text`` (binary). Anchors with more than ``common`` places, and over
-    one in 100,000 of all places, are handled by grouping, so their list is short."""
-    spark = documents.sparkSession
+    ``documents`` has ``doc_id`` and ``text`` (binary). Runs that occur about ``common`` times or more are
+    no anchors beside rarer ones, so no anchor has many more stretches than that."""
+    context = documents.sparkSession.sparkContext
+    avoided = context.broadcast(hash_marks(common_runs(documents, window, common, stride).checkpoint(), 1 << 27))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             split = (t.split() for t in batch.column(1).to_pylist() if t)
-            found = [anchors(words, window)[1] for words in split if len(words) >= window]
+            found = [anchors(words, window, avoided.value)[1] for words in split if len(words) >= window]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["anchor"])
 
-    counts = documents.mapInArrow(places, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    total = counts.agg(F.sum("n")).first()[0]
-    if not total:
-        return spark.createDataFrame([], "doc_id long, first long, end long")
-    crowded = counts.where(F.col("n") > max(common, total // 100_000)).select("anchor").collect()  # under 100,000
-    shared = spark.sparkContext.broadcast((_anchor_filter(counts), np.array(sorted(r.anchor for r in crowded), np.int64)))
+    counts = documents.mapInArrow(places, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    repeated = context.broadcast(hash_marks(counts.where("n > 1").select("anchor").checkpoint()))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, often = shared.value
         names = [part.split()[0] for part in STRETCHES.split(", ")]
-        kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = text.split() if text else []
                 if len(words) < window:
                     continue
-                anchor = anchors(words, window)[0]
+                anchor = anchors(words, window, avoided.value)[0]
                 begin = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
                 size = np.diff(np.append(begin, len(anchor)))
                 key = anchor[begin]
-                bit = key % (8 * len(marks))
-                seen = marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-                for k, s, n, many in zip(key[seen].tolist(), begin[seen].tolist(), size[seen].tolist(), np.isin(key[seen], often).tolist()):
-                    rows.append((k, many, doc_id, s, n, b" ".join(words[s : s + n + window - 1])))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
-
-    def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, doc_id, start in zip(*(c.to_pylist() for c in batch.columns)):
-                words = text.split()
-                n = len(words) - window + 1
-                runs = [b" ".join(words[k : k + window]) for k in range(n)]
-                places = np.arange(start, start + n, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(runs, pa.binary()), pa.array(np.ones(n, np.int32)), pa.array(np.full(n, doc_id)), pa.array(places)], ["words", "windows", "doc_id", "start"])
+                seen = (key >= COMMON) | marked(repeated.value, key)
+                for k, s, n in zip(key[seen].tolist(), begin[seen].tolist(), size[seen].tolist()):
+                    rows.append((k, doc_id, s, n, b" ".join(words[s : s + n + window - 1])))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(names), kinds)], names)
 
     found = documents.mapInArrow(stretches, STRETCHES).checkpoint()
-    shards = max(8, found.count() // shard_stretches)
-    intervals = found.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(lambda rows: repeated_intervals(rows, window), "doc_id long, first long, end long")
-    one = F.struct("doc_id", "start").alias("at")
-    crowds = found.where("common").select("words", "windows", one)
-    firsts = crowds.groupBy("words").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).checkpoint()
-    later = [crowds.join(firsts.where("n > 1").drop("n"), "words").where("at > earliest")]
-    # The first window with some words stands in the first stretch with its words, so these are enough.
-    single = firsts.select("words", "earliest.*").mapInArrow(windows_of, "words binary, windows int, doc_id long, start int").select("words", "windows", one)
-    earliest = single.groupBy("words").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later.append(single.join(earliest, "words").where("at > earliest"))
-    for rows in later:
-        end = (F.col("at.start") + F.col("windows") + (window - 1)).cast("long")
-        intervals = intervals.union(rows.select("at.doc_id", F.col("at.start").cast("long"), end))
-    return intervals
-
-
-def drop_repeated_passages(documents: DataFrame, window: int = 20, common: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    often = F.col("anchor") >= COMMON
+    shared = found.where(often)
+    firsts = shared.groupBy("anchor", "words").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("n")).checkpoint()
+    # A shared passage may hold a large part of all rows, so they are dealt by document too.
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    known = firsts.where("n > 1").select("words", "at", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    later = shared.withColumn("salt", salt).join(known, ["words", "salt"]).where("struct(doc_id, start) > struct(at.doc_id, at.start)")
+    whole = later.select("doc_id", F.col("start").cast("long").alias("first"), (F.col("start") + F.col("windows") + (window - 1)).cast("long").alias("end"))
+
+    indexed = found.where(~often).union(firsts.select("anchor", "at.*", "words"))
+    shards = max(8, indexed.count() // shard_stretches)
+    intervals = indexed.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(lambda rows: repeated_intervals(rows, window), "doc_id long, first long, end long")
+    return intervals.union(whole)
+
+
+def drop_repeated_passages(documents: DataFrame, window: int = 20, common: int = 1024, stride: int = 64, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, ``text`` (the words left, joined by spaces) and
     ``kept_sha256`` of every document.
 
@@ -194,7 +223,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20, common: int =
     ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     known = rows.where("doc_id is not null")
-    gone = repeated_passages(known, window, common).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("gone"))
+    gone = repeated_passages(known, window, common, stride).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("gone"))
     joined = rows.join(gone, "doc_id", "left").select("doc_id", "text", F.col("gone.first").alias("first"), F.col("gone.end").alias("end"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
