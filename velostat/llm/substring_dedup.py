@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.llm.fm_index import FMIndex
-from velostat.session import ensure_checkpoint_dir
+from velostat.session import ensure_checkpoint_dir, run_dir
 
 RUN = 8  # words in a hashed run
 FILTER_SLICES = 64
@@ -195,7 +195,9 @@ def repeated_passages(documents: DataFrame, window: int = 20, common: int = 1024
                     rows.append((k, doc_id, s, n, b" ".join(words[s : s + n + window - 1])))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(names), kinds)], names)
 
-    found = documents.mapInArrow(stretches, STRETCHES).checkpoint()
+    path = run_dir(documents.sparkSession, "repeated_passages")  # a table takes half the room of a checkpoint
+    documents.mapInArrow(stretches, STRETCHES).write.parquet(path)
+    found = documents.sparkSession.read.schema(STRETCHES).parquet(path)
     often = F.col("anchor") >= COMMON
     shared = found.where(often)
     firsts = shared.groupBy("anchor", "words").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"), F.count(F.lit(1)).alias("n")).checkpoint()
