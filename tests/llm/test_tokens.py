@@ -89,6 +89,21 @@ def test_bin_completion_beats_best_fit_and_matches_brute_force():
         assert sum(times for _, times in plan) == fewest(items, [])
 
 
+def test_mixed_fits_save_sequences():
+    # Made-up lengths of which some fit in threes; the first figure is what plain best fits need.
+    for low, high, plain, most in ((500, 1100, 8449, 8060), (450, 1000, 7697, 7460), (400, 1000, 7321, 7300)):
+        lengths, times = np.unique(np.random.default_rng(1).integers(low, high, 20_000), return_counts=True)
+        counts = dict(zip(lengths.tolist(), times.tolist()))
+        assert sum(n for _, n in best_fit_decreasing(counts, 2048)) == plain
+        plan = pack_counts(counts, 2048, nodes=100)
+        packed: dict[int, int] = {}
+        for filling, n in plan:
+            assert sum(filling) <= 2048
+            for length in filling:
+                packed[length] = packed.get(length, 0) + n
+        assert packed == counts and sum(n for _, n in plan) <= most
+
+
 def test_matrices_round_trip(documents):
     known = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = packed_matrices(known, default_tokenizer(), 64, block_tokens=500).collect()

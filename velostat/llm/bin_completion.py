@@ -7,7 +7,7 @@ filling is kept that another one beats by swapping in a larger piece), and uses
 for as many sequences as the counts allow. A depth-first search tries the fillings in order of
 waste, first the plans that pass over few of them; a branch ends when its waste already costs a
 sequence more than the best plan so far allows.
-The first plan is best-fit decreasing on the same counts.
+The search starts from the best of several plans of best fits on the same counts.
 
 The plan is a short list of patterns. Spark then numbers the pieces of each length and looks up
 the place that the plan has for each number.
@@ -19,6 +19,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +32,40 @@ from velostat.session import ensure_checkpoint_dir
 Pattern = tuple[tuple[int, ...], int]  # lengths in one sequence, number of such sequences
 
 
-def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """Fill each sequence from its largest piece down, always with the largest piece that fits."""
+def best_fit_decreasing(counts: dict[int, int], capacity: int, mixed_up_to: int = 0, draws: int = 2) -> list[Pattern]:
+    """Fill each sequence from its largest piece down, always with the largest piece that fits.
+
+    Best fits use up the pieces that go well together and leave those that do not. So where the largest
+    piece is at most ``mixed_up_to``, pieces of any size are drawn beside it while two more fit, and only the
+    rest is filled by best fits; the filling with the least waste in ``draws`` draws is used.
+    """
     left = {n: c for n, c in counts.items() if c > 0}
     order = sorted(left)
+    random = Random(0)
     plan: list[Pattern] = []
     while order:
-        filling: dict[int, int] = {}
-        room, at = capacity, len(order) - 1
-        while at >= 0:
-            n = order[at]
-            if take := min(left[n], room // n):
-                filling[n] = take
-                room -= take * n
-            at = min(at, bisect_right(order, room)) - 1
+        mixed = order[-1] <= mixed_up_to
+        fillings = []
+        for _ in range(draws if mixed else 1):
+            filling, room = {order[-1]: 1}, capacity - order[-1]
+            while mixed and room >= 2 * order[0]:
+                n = order[random.randrange(bisect_right(order, room - order[0]))]
+                if filling.get(n, 0) == left[n]:
+                    break
+                filling[n] = filling.get(n, 0) + 1
+                room -= n
+            at = bisect_right(order, room) - 1
+            while at >= 0:
+                n = order[at]
+                if take := min(left[n] - filling.get(n, 0), room // n):
+                    filling[n] = filling.get(n, 0) + take
+                    room -= take * n
+                at = min(at, bisect_right(order, room)) - 1
+            fillings.append((room, len(fillings), filling))
+        filling = min(fillings)[2]
         times = min(left[n] // k for n, k in filling.items())
+        if mixed:  # leave some for other fillings
+            times = max(1, times // 4)
         plan.append((tuple(n for n, k in filling.items() for _ in range(k)), times))
         for n, k in filling.items():
             left[n] -= k * times
@@ -54,6 +74,29 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return plan
 
 
+def size_of(plan: list[Pattern]) -> int:
+    return sum(times for _, times in plan)
+
+
+def best_first_plan(counts: dict[int, int], capacity: int, fewest: int) -> list[Pattern]:
+    """The best plan of best fits, from plain ones and from mixed ones up to different lengths: some spread
+    over all lengths, then closer and closer to the best of them."""
+    order = sorted(counts)
+    plans = {-1: best_fit_decreasing(counts, capacity)}
+    step = max(1, len(order) // 8)
+    near = range(step - 1, len(order), step)
+    while min(map(size_of, plans.values())) > fewest:
+        for k in near:
+            if 0 <= k < len(order) and k not in plans:
+                plans[k] = best_fit_decreasing(counts, capacity, order[k])
+        if step == 1:
+            break
+        step = max(1, step // 2)
+        best = min((size_of(p), k) for k, p in plans.items() if k >= 0)[1]
+        near = range(best - step, best + step + 1, step)
+    return min(plans.values(), key=size_of)
+
+
 def completions(left: dict[int, int], room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
     """Undominated ways to fill ``room`` with any number of pieces, least waste first.
 
@@ -123,8 +166,8 @@ def pack_counts(counts: dict[int, int], capacity: int, nodes: int = 10_000) -> l
         raise ValueError("lengths must lie between 1 and the capacity")
     total = sum(n * c for n, c in counts.items())
     fewest = fewest_sequences(counts, capacity)
-    best = best_fit_decreasing(counts, capacity)
-    best_size = sum(times for _, times in best)
+    best = best_first_plan(counts, capacity, fewest)
+    best_size = size_of(best)
     steps = 0
 
     def choices(left: dict[int, int], order: list[int]) -> Iterator[tuple[int, ...] | None]:
