@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import os
 import re
+import time
 
 import pytest
 
@@ -53,8 +54,37 @@ def test_unseen_elements_hide_only_their_own_text(spark):
     sources = [f"<body><div><{t}>no</div><article><p>Story</p></article></body>" for t in tags]
     sources += [f"<body><{t}>no<article><p>Story</p></article></body>" for t in tags]
     sources += [f"<p>Sto<{t}><div>no<a>no</div></{t.upper()} >ry</p>" for t in tags]
+    sources += ["<p>Sto<svg>no<div>no<svg>no</div>no</svg>ry</p>"]
     sources += ["\u0130" * 40 + "<script>no</script><p>Story</p>", "<p>Story</p><script>no<p>no</p>"]
     df = spark.createDataFrame(list(enumerate(sources)), "page_id long, html string")
     found = {r.page_id: r.text.lstrip("\u0130\n") for r in extract_main_text(df, None).collect()}
     assert found == dict.fromkeys(range(len(sources)), "Story")
     assert read_page("<p>a<svg><g><text>b</text></g></svg>c</p>") == read_page("<p>a<svg/>c</p>")
+
+
+def test_quotes_in_tags_swallow_nothing(spark):
+    # Broken tags made up for the test.
+    tags = ["<p title=don't>", '<p class="a"">', "<p a='>' b=\">\">", "<p '>", '<p x=">', "<p = = 'a'>", "<p\nid = 'a b'c>"]
+    df = spark.createDataFrame([(i, f"<div>One{t}Story it's</p>end</div>") for i, t in enumerate(tags)], "page_id long, html string")
+    found = {r.page_id: r.text for r in extract_main_text(df, None).collect()}
+    assert found == dict.fromkeys(range(len(tags)), "One\nStory it's\nend")
+
+
+@pytest.mark.parametrize("part", ["<a '", "<a b='", '<a b="\'', "<div>", "<div></p>", "<button><x></svg>", "<p>a<li>", "<!--", "</div>", "<x><td>"])
+def test_time_grows_with_the_page(part):
+    sizes = [100_000, 1_000_000]
+    times = []
+    for size in sizes:
+        begin = time.process_time()
+        read_page(part * (size // len(part)))
+        times.append(time.process_time() - begin)
+    assert times[1] < 40 * times[0] + 0.5
+
+
+def test_names_that_mean_a_subject_and_comments_without_a_name(spark, pages):
+    # Made up for the test: layouts that the delivered pages do not have.
+    source = f"""<html><body><nav><a href=x>Home</a></nav><article><h1>Shares</h1><div class="share-price"><p>{STORY}</p></div>
+    <section id="social-history"><h2>Past</h2><p>{STORY}</p></section><p>{STORY}</p><div class="share"><a href=x>Post it</a></div></article>
+    <div class="x17"><h3>3 Comments</h3><p>I like this story. It is great.</p><p>{STORY}</p></div></body></html>"""
+    df = spark.createDataFrame([(1, source)], "page_id long, html string")
+    assert extract_main_text(df, fit_extractor(pages, 100)).first().text == f"Shares\n{STORY}\nPast\n{STORY}\n{STORY}"

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,7 +25,11 @@ from pyspark.sql import functions as F
 
 from velostat.llm.boosted_trees import BoostedTrees
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote opens a value only after an equals sign, and one that is never closed is an ordinary character. A tag
+# that is never closed takes the rest of the page. No part is read twice, so time grows with the page.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)")
@@ -45,7 +50,12 @@ OTHER_WORDS = set(
     "notice cookie cookies consent popup modal form login search subscribe newsletter share social related recommended comment comments reply "
     "replies disqus discussion widget toolbar copyright legal pagination pager tags meta".split()
 )
+# Those of them that also name subjects, as in share-price: they count only where there are no sentences.
+SUBJECT_WORDS = {"share", "social", "related", "side", "banner", "legal", "tags", "story", "reply", "discussion", "promo", "form", "foot", "notice"}
+# Headings over what readers write, whatever the names of the elements around it.
+_COMMENTS = re.compile(r"\W*(?:\d+ )?(?:(?:reader|user|your) )?(?:comments?|replies|responses)\b[\W\d]*\Z", re.I)
 MAIN_TAGS, OTHER_TAGS = {"article", "main"}, {"nav", "header", "footer", "aside", "form"}
+HEADINGS, WHOLE = {"h2", "h3", "h4", "h5", "h6"}, {"", "html", "body", "main", "article"}
 BATCH_PAGES = 256
 
 
@@ -67,9 +77,24 @@ def read_page(source: str) -> Page:
     only the text directly in it is left out then, since what follows may be the rest of the page."""
     page = Page()
     stack = [0]
+    opened: Counter[str] = Counter()  # elements on the stack by tag
     block = at = 0
     in_link = False
     before: dict[int, tuple[int, int, bool]] = {}  # block, runs and in_link where an unseen element begins
+
+    def close(k: int) -> None:
+        """End the element at place ``k`` of the stack and all in it."""
+        opened.subtract(page.tags[n] for n in stack[k:])
+        del stack[k:]
+
+    def enter(tag: str, names: str) -> None:
+        page.tags.append(tag)
+        page.parents.append(stack[-1])
+        page.names.append(names)
+        page.links.append(0)
+        stack.append(len(page.tags) - 1)
+        opened[tag] += 1
+
     while True:
         found = _TAG.search(source, at)
         text = source[at : found.start() if found else len(source)]
@@ -88,14 +113,16 @@ def read_page(source: str) -> Page:
             in_link = not closing
         if tag in UNSEEN:
             if closing:
-                node = next((n for n in reversed(stack) if n in before and page.tags[n] == tag), None)
-                if node is not None:
-                    del stack[stack.index(node) :]
-                    block, runs, in_link = before.pop(node)
+                if opened[tag]:
+                    k = next(k for k in range(len(stack) - 1, 0, -1) if page.tags[stack[k]] == tag)
+                    ended = stack[k]
+                    close(k)
+                    node = -1
+                    while node != ended:  # forget it and all that began in it
+                        node, (block, runs, in_link) = before.popitem()
                     del page.runs[runs:]
                     for values in (page.tags, page.parents, page.names, page.links):
                         del values[node:]
-                    before = {n: b for n, b in before.items() if n < node}
             elif found[3].endswith("/"):
                 pass
             elif tag in RAW_END:
@@ -103,11 +130,7 @@ def read_page(source: str) -> Page:
                 at = end.end() if end else len(source)
             else:
                 before[len(page.tags)] = (block, len(page.runs), in_link)
-                stack.append(len(page.tags))
-                page.tags.append(tag)
-                page.parents.append(stack[-2])
-                page.names.append("")
-                page.links.append(0)
+                enter(tag, "")
             continue
         if tag == "br":
             page.runs.append((stack[-1], block, " "))
@@ -115,36 +138,33 @@ def read_page(source: str) -> Page:
             continue
         block += 1
         if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[k]] == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if page.tags[stack[k]] == tag))
             continue
         if tag == "hr":
             continue
         if page.tags[stack[-1]] == "p" or page.tags[stack[-1]] == "head" and tag == "body":
-            stack.pop()
+            close(len(stack) - 1)
         ends = ENDS.get(tag, ())
-        for k in range(len(stack) - 1, 0, -1) if ends else ():
+        for k in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ends) else ():
             if page.tags[stack[k]] in ends:
-                del stack[k:]
+                close(k)
                 break
             if page.tags[stack[k]] in SCOPES:
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
-        page.tags.append(tag)
-        page.parents.append(stack[-1])
-        page.names.append(names)
-        page.links.append(0)
-        stack.append(len(page.tags) - 1)
+        enter(tag, names)
 
 
 def node_features(page: Page, named: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Features of each node, and the characters of text directly in it."""
     n = len(page.tags)
     own, sentences, runs = [0] * n, [0] * n, [0] * n
+    comments = set()  # elements that such a heading stands in
     for node, _, text in page.runs:
         if text.strip():
+            if page.tags[node] in HEADINGS and page.tags[page.parents[node]] not in WHOLE and _COMMENTS.match(text.strip()):
+                comments.add(page.parents[node])
             own[node] += len(text)
             runs[node] += 1
             sentences[node] += len(_SENTENCE_END.findall(text))
@@ -169,7 +189,9 @@ def node_features(page: Page, named: bool = True) -> tuple[np.ndarray, np.ndarra
             if named:
                 words = {w.lower() for w in _WORD.findall(page.names[k])} | {page.tags[k]}
                 main[k] = len(words & MAIN_WORDS) if page.tags[k] != "body" else 0
-                other[k] = len(words & OTHER_WORDS)
+                if ends[k] > pieces[k] / 2:
+                    words -= SUBJECT_WORDS
+                other[k] = len(words & OTHER_WORDS) + (k in comments)
             within[k] = -1 if other[k] else 1 if main[k] else within[up]
         size = chars[k]
         rows.append((
@@ -241,10 +263,11 @@ def _examples(source: str) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def fit_extractor(pages: DataFrame, max_pages: int = 300, id_col: str = "page_id", html_col: str = "html") -> BoostedTrees | None:
-    """Trees fitted on at most ``max_pages`` pages, those with the smallest hashes of their ids.
+    """Trees fitted on at most ``max_pages`` pages with an article, those with the smallest hashes of their ids.
 
     None if no page marks its article."""
-    chosen = pages.where(F.col(html_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).select(html_col).limit(max_pages)
+    marked = pages.where(F.col(html_col).rlike(r"(?i)<(article|main)\b"))
+    chosen = marked.orderBy(F.xxhash64(id_col), id_col).select(html_col).limit(max_pages)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
