@@ -27,3 +27,21 @@ def test_stages_filter_and_pack(spark):
     assert not [r.doc_id for r in docs.collect() if any(t in r.text for t in items)]
     packed = corpus_pipeline.pack(spark, docs, folder)
     assert {r.doc_id for r in packed.collect()} == ids[-1]
+
+
+def test_stages_take_odd_rows(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # Made up for the test: nulls, an empty text, repeated rows and columns with the names that operators use.
+    text = " ".join(f"word{i} and then some more of it" for i in range(30))
+    rows = [(1, text, 0.1), (1, text, 0.1), (2, text, 0.2), (3, None, 0.3), (4, "", None), (None, "a text without an id", 0.5), (None, None, 0.6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _score double").selectExpr("*", "'x' as component_id", "1 as first", "2 as score")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, folder)
+        assert found.schema.simpleString() == docs.schema.simpleString()
+        assert stage(spark, docs.where("false"), folder).count() == 0
+        kept[name] = sorted((r.doc_id or 0, r._score or 0) for r in found.collect())
+    assert len(kept["line dedup"]) == len(kept["benchmark decontamination"]) == len(rows)
+    # The empty texts are near duplicates of each other; rows without an id stay.
+    assert kept["near duplicates"] == [(0, 0.5), (0, 0.6), (1, 0.1), (3, 0.3)]
+    assert corpus_pipeline.pack(spark, docs, folder).count() == len(rows)

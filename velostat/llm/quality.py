@@ -1,11 +1,11 @@
 """Text quality from pooled word vectors and a small network.
 
 Words get vectors by random indexing: each word has a fixed, sparse random sign pattern, and its vector
-is the sum of the patterns of the words around it in the training texts. Words are hashed into a fixed
-number of rows, so the table of vectors has the same size for any vocabulary. A document is the mean of
-its words' vectors; a word that repeats one of the two words before it also counts as a word of its
-own, "again". A network with one hidden layer turns that into a score, and a temperature fitted on
-labelled rows held back from training makes the score a probability.
+is the sum of the patterns of the words around it in all documents. Words are hashed into a fixed number of
+rows, so the table of vectors has the same size for any vocabulary. A document is the mean of its words'
+vectors, their spread around it, and how far neighbouring words are alike. A network with one hidden layer
+turns that into a score, and a temperature fitted on labelled rows held back from training makes the score
+a probability.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 
 from velostat.session import ensure_checkpoint_dir
 
-ROWS = 1 << 14  # hashed words; the last row stands for "again"
+ROWS = 1 << 14  # hashed words
 WIDTH = 32
+POOLED = 2 * WIDTH + 2
+SLICES = 16  # of the table of vectors, summed by tasks of their own
+POOLED_WORDS = 1 << 16  # at a time
 SIGNS = 4  # nonzero places in a word's own pattern
 WINDOW = 2
 CACHED_WORDS = 300_000
@@ -36,7 +39,7 @@ class _Rows(dict):
     def __missing__(self, word: str) -> int:
         if len(self) > CACHED_WORDS:
             self.clear()
-        row = self[word] = zlib.crc32(word.encode()) % (ROWS - 1)
+        row = self[word] = zlib.crc32(word.encode()) % ROWS
         return row
 
 
@@ -44,13 +47,9 @@ _ROW_OF = _Rows()
 
 
 def word_rows(text: str | None) -> np.ndarray:
-    """Rows of a text's words and runs of punctuation, with "again" appended for each repeat."""
+    """Rows of a text's words and runs of punctuation."""
     words = _WORD.findall(text or "")
-    rows = np.fromiter(map(_ROW_OF.__getitem__, words), np.int32, len(words))
-    again = np.zeros(len(rows), bool)
-    for lag in (1, 2):
-        again[lag:] |= rows[lag:] == rows[:-lag]
-    return np.append(rows, np.full(int(again.sum()), ROWS - 1, np.int32))
+    return np.fromiter(map(_ROW_OF.__getitem__, words), np.int32, len(words))
 
 
 def _patterns() -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +84,20 @@ class QualityModel:
     temperature: float = 1.0
 
     def pooled(self, text: str | None) -> np.ndarray:
+        """Mean and spread of a text's word vectors, and the mean likeness of words one and two apart."""
         rows = word_rows(text)
-        if not len(rows):
-            return np.zeros(WIDTH + 1, np.float32)
-        count = np.bincount(rows, minlength=ROWS) if len(rows) > ROWS else None
-        total = count @ self.vectors if count is not None else self.vectors[rows].sum(axis=0)
-        return np.append(total / len(rows), np.mean(rows == ROWS - 1)).astype(np.float32)
+        sums = np.zeros(POOLED)
+        for at in range(0, len(rows), POOLED_WORDS):
+            v = self.vectors[rows[max(0, at - 2) : at + POOLED_WORDS]]
+            new = v[min(at, 2) :]
+            sums[:WIDTH] += new.sum(axis=0)
+            sums[WIDTH : 2 * WIDTH] += np.einsum("ij,ij->j", new, new)
+            for lag in (1, 2):
+                ahead = v[max(lag, min(at, 2)) :]
+                sums[-lag] += np.einsum("ij,ij->", ahead, v[len(v) - len(ahead) - lag : len(v) - lag])
+        sums /= max(1, len(rows))
+        sums[WIDTH : 2 * WIDTH] = np.sqrt(np.maximum(sums[WIDTH : 2 * WIDTH] - sums[:WIDTH] ** 2, 0))
+        return sums.astype(np.float32)
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         x = np.append((pooled - self.centre) / self.scale, np.ones((len(pooled), 1)), axis=1)
@@ -132,31 +139,47 @@ def fit_network(model: QualityModel, pooled: np.ndarray, label: np.ndarray, hidd
     return model
 
 
+def word_vectors(documents: DataFrame) -> np.ndarray:
+    """Context sums over all documents. Each task folds its texts into one table of fixed size; the tables are
+    added up slice by slice, first within groups of tasks and then over the groups."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((ROWS, WIDTH))
+        for batch in batches:
+            total += context_sums([word_rows(t) for t in batch.column(0).to_pylist()])
+        parts = [part.astype("<f4").tobytes() for part in np.split(total, SLICES)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts)], ["slice", "sums"])
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(s.as_py(), "<f4").astype(float) for s in group.column("sums"))
+        return pa.table({"slice": group.column("slice")[:1].cast(pa.int32()), "sums": [total.astype("<f4").tobytes()]})
+
+    tables = documents.select("text").mapInArrow(sums, "slice int, sums binary").withColumn("task", F.spark_partition_id())
+    groups = max(1, int(documents.rdd.getNumPartitions() ** 0.5))
+    within = tables.groupBy("slice", F.col("task") % groups).applyInArrow(add, "slice int, sums binary")
+    vectors = np.zeros((SLICES, ROWS // SLICES, WIDTH), np.float32)
+    for row in within.groupBy("slice").applyInArrow(add, "slice int, sums binary").collect():  # 2 MB in all
+        vectors[row.slice] = np.frombuffer(row.sums, "<f4").reshape(-1, WIDTH)
+    return vectors.reshape(ROWS, WIDTH)
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 8000) -> QualityModel:
-    """Fit word vectors and network on at most ``max_documents`` labelled documents.
+    """Word vectors from all documents, and a network fitted on at most ``max_documents`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out, and of several
-    labels of one id the largest counts. The documents are those with the smallest hashes of their ids.
-    With labels of one kind only, or none, every score is that share of good labels (or a half).
+    labels of one id the largest counts. The labelled documents are those with the smallest hashes of their
+    ids; repeated rows of one count as often as they occur. With labels of one kind only, or none, every
+    score is that share of good labels (or a half).
     """
     ensure_checkpoint_dir(documents.sparkSession)
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").checkpoint()
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((ROWS, WIDTH))
-        for batch in batches:
-            total += context_sums([word_rows(t) for t in batch.column(0).to_pylist()])
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()])], ["sums"])
-
-    vectors = np.zeros((ROWS, WIDTH), np.float32)
-    for row in sample.coalesce(8).mapInArrow(sums, "sums binary").toLocalIterator():  # one table of fixed size a task
-        vectors += np.frombuffer(row.sums, "<f4").reshape(ROWS, WIDTH)
+    vectors = word_vectors(documents)
     norm = np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors /= np.maximum(norm, 1e-6)
-    empty = np.zeros(WIDTH + 1)
-    model = QualityModel(vectors, empty, empty + 1, np.zeros((WIDTH + 2, 1)), np.zeros(2))
+    empty = np.zeros(POOLED)
+    model = QualityModel(vectors, empty, empty + 1, np.zeros((POOLED + 1, 1)), np.zeros(2))
     rows = _pooled(sample, model, "quality int").collect()
     if not rows:
         return model
@@ -191,7 +214,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pooled = np.array([shared.value.pooled(t) for t in batch.column(at).to_pylist()]).reshape(-1, WIDTH + 1)
+            pooled = np.array([shared.value.pooled(t) for t in batch.column(at).to_pylist()]).reshape(-1, POOLED)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.scores(pooled), pa.float64())], [*names, score_col])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
