@@ -3,13 +3,17 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a table; all but the last return documents with
 the columns that they got. ``run`` writes each stage's result and reads it again as the next one's input,
 so a failure repeats one stage at most and no plan grows long.
+
+Every stage takes any columns beside ``doc_id`` and ``text`` along, whatever their names. Null texts count as
+empty and stay; rows without an id stay too, since nothing is known to repeat or leak under it. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostat.llm.bin_completion import pack_documents
@@ -24,18 +28,27 @@ from velostat.session import run_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, holds for bad."""
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
-    return score_quality(docs, fit_quality(docs, labels), score_col="_score").where("_score >= 0.5").select(docs.columns)
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    return score_quality(docs, fit_quality(docs, labels), score_col=score).where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def drop_lines_seen_before(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier text has, exactly or within two edits; every document stays."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Drop lines that an earlier text has, exactly or within two edits; every document stays.
+
+    ``n_chars``, if there is such a column, is counted anew."""
+    kept = drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, once if its row is repeated."""
     others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    place = "place" + "_" * max(map(len, docs.columns))
+    once = Window.partitionBy("doc_id").orderBy("doc_id")
+    numbered = docs.join(others, "doc_id", "left_anti").withColumn(place, F.row_number().over(once))
+    return numbered.where(F.col("doc_id").isNull() | (F.col(place) == 1)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
