@@ -17,7 +17,8 @@ from table_checks import data_dir
 from velostat.functions.dates import parse_ymd
 from velostat.functions.formats import dollar_text, percent_digits, percent_text, with_dollar_text
 from velostat.functions.text import concat_or_null, fill_template, remove_first, split_pieces, trim_whitespace
-from velostat.operators.categories import levels_by_text, lump_top_n, ordered_report
+from velostat.operators.categories import levels_by_appearance, levels_by_text, lump_top_n, ordered_report
+from velostat.operators.columns import clean_names, drop_matching, reorder_columns
 from velostat.operators.distributions import boxplot_outliers, boxplot_stats, histogram, kernel_density
 from velostat.operators.features import model_features
 from velostat.operators.joins import left_join
@@ -280,3 +281,20 @@ def test_expected_prices_ignore_the_own_price(spark, name):
     assert math.isclose({r.bike_id: r for r in expected_prices(changed).collect()}[one].expected_price, rows[one].expected_price, rel_tol=1e-9)
     single = expected_prices(bikes.where(F.col("bike_id") == one)).first()
     assert single.expected_price is None and single.gap is None
+
+
+def test_columns_are_found_by_name(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], ["order.id", "total.price", "Order.date", "model"])
+    assert clean_names(df).columns == ["order_id", "total_price", "Order_date", "model"]
+    assert drop_matching(df, "^order|PRICE$").columns == ["model"]
+    assert reorder_columns(df, contains=["date", "order"], names=["model"]).columns == ["Order.date", "order.id", "model", "total.price"]
+    with pytest.raises(ValueError):
+        clean_names(df, "[a-zA-Z]+", "x")
+
+
+def test_levels_by_appearance_and_by_text(spark):
+    rows = [("b", 3), ("a", 1), (None, 0), ("c", 1), ("b", 0)]
+    df = spark.createDataFrame(rows, "name string, day int")
+    first = df.groupBy("name").agg(F.min("day").alias("seen"))
+    assert {r.name: r.level for r in levels_by_appearance(first, "name", "seen").collect()} == {"b": 1, "a": 2, "c": 3, None: None}
+    assert {r.name: r.num for r in levels_by_text(df, "name", "num").collect()} == {"a": 1, "b": 2, "c": 3, None: None}

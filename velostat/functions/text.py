@@ -88,8 +88,3 @@ def remove_first(c: str | Column, needle: str | Column) -> Column:
 def contains_flag(c: str | Column, text: str) -> Column:
     """1.0 when ``c`` contains ``text`` (case-sensitive substring), 0.0 when not, null for null."""
     return _col(c).contains(text).cast("double")
-
-
-def regex_flag(c: str | Column, pattern: str) -> Column:
-    """1.0 when the Java regex ``pattern`` matches somewhere in ``c``, 0.0 when not."""
-    return _col(c).rlike(pattern).cast("double")
