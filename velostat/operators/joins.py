@@ -1,6 +1,6 @@
 """Joins of order lines to their dimensions.
 
-Dimensions are broadcast only after their row count has been checked against a bound; above it the
+Dimensions are broadcast only after their rows and bytes have been checked against bounds; above them the
 join stays a shuffle join, where adaptive execution splits skewed partitions (one shop can place a
 large share of all lines).
 """
@@ -9,27 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Dimension rows that may be shipped to every executor; about 100 bytes each.
+# What may be shipped to every executor. Numbers and dates count as 8 bytes, other values by their text.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 200_000_000
 
 # Results of size checks, by plan and input files, so one process checks each table once.
 _CHECKED: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it as is.
+def _row_bytes(df: DataFrame) -> Column:
+    sized = [f.name for f in df.schema if isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))]
+    texts = [F.coalesce(F.octet_length(df[c].cast("string")), F.lit(0)).cast("long") for c in sized]
+    return sum(texts, F.lit(8 * len(df.columns)).cast("long"))
 
-    The check counts rows of the (dimension) table (stopping after ``max_rows + 1``), so the
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else leave
+    it as is.
+
+    The check reads the (dimension) table, stopping after ``max_rows + 1`` rows, so the
     broadcast size has a proven bound. The answer is remembered for the same plan over the same
     input files; a new file list (new files or another path) means a new check.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows, max_bytes)
     small = _CHECKED.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        rows = df.select(_row_bytes(df).alias("size")).limit(max_rows + 1)
+        n, size = rows.agg(F.count(F.lit(1)), F.sum("size")).first()
+        small = n <= max_rows and (size or 0) <= max_bytes
         _CHECKED[key] = small
     return F.broadcast(df) if small else df
 
