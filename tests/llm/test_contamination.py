@@ -31,19 +31,26 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     found = find_leaks(df, bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected
     assert len(found) == len(expected)
+    parts = find_leaks(df, bench, max_index_bytes=2_000)  # several parts give the same scores
+    assert sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in parts.collect()) == sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in found)
     assert find_leaks(df.where("false"), bench).count() == 0
     assert find_leaks(df, bench.where("false")).count() == 0
 
 
 def test_skipped_items_would_not_have_reached_the_threshold():
     rng = np.random.default_rng(9)
-    words = [f"w{i}" for i in range(60)]
+    words = [f"w{i}" for i in range(60)] + ["the", "of"] * 20
     items = [(i, " ".join(rng.choice(words, 12))) for i in range(70)]
     index = ItemIndex(items, 5)
-    for _ in range(200):
-        terms = np.unique(rng.integers(0, len(index.terms), 25))
-        plain = {i: sum(w[list(p).index(i)] for t in terms for p, w in [index.postings[t]] if i in p) for i in range(70)}
-        assert {i for i, _ in index.above(terms, 0.5)} == {i for i, s in plain.items() if s >= 0.5 - 1e-9}
+    postings: dict[int, dict[int, float]] = {}
+    for term, (begin, end) in enumerate(zip(index.starts[index.first_cut[:-1]], index.starts[index.first_cut[1:]])):
+        postings[term] = dict(zip(index.items[begin:end].tolist(), index.weights[begin:end].tolist()))
+    assert np.allclose([sum(p.get(i, 0) for p in postings.values()) for i in range(70)], 1)
+    for threshold in (0.3, 0.5, 0.8):
+        for _ in range(200):
+            terms = np.unique(rng.integers(0, len(index.terms), 25))
+            plain = {i: sum(postings[t].get(i, 0) for t in terms.tolist()) for i in range(70)}
+            assert {i for i, _ in index.above(terms, threshold)} == {i for i, s in plain.items() if s >= threshold - 1e-9}
 
 
 def test_parts_of_an_item():

@@ -3,18 +3,21 @@
 The test items are the indexed collection and every passage of every training text is a query. An
 item's BM25 score is divided by the score that it gives itself, so 1 means that all its words are
 there, and one threshold suits items of every length. Block-max WAND skips most work: a passage is
-dropped when the largest weights of its terms cannot reach the threshold, then blocks of items are
-dropped by the largest weights within each block, and only what is left is scored. All items at or
-above the threshold are kept and verified on word order.
+dropped when the largest weights of its terms cannot reach the threshold. Its longest lists are never
+searched for candidates, only for what they add to items of the rarer terms, and blocks of items are
+dropped by the largest weights within each block before any posting is read. All items at or above the
+threshold are kept and verified on word order.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +48,31 @@ def shingles(words: list[bytes], n: int) -> set[tuple[bytes, ...]]:
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+class TermCounts(NamedTuple):
+    """What the weights of an item depend on beside its own words, over all test items."""
+
+    items: int
+    mean_words: float
+    having: dict[bytes, int]  # the number of items with each term
+
+
+def count_terms(texts: Iterable[str]) -> TermCounts:
+    known = [w for t in texts if (w := plain_words(t.encode()))]
+    return TermCounts(len(known), sum(map(len, known)) / max(1, len(known)), Counter(t for w in known for t in set(w)))
+
+
+def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers from each ``begin`` up to its ``end``."""
+    sizes = end - begin
+    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+
+
 class ItemIndex:
-    """Inverted index of test items with the largest weight of each term in each block of items."""
+    """Inverted index of test items. The postings of a term are cut by blocks of items, and each cut knows
+    its largest weight."""
 
-    def __init__(self, items: list[tuple[int, str]], shingle: int, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str]], shingle: int, counts: TermCounts | None = None, k1: float = 1.2, b: float = 0.75):
+        counts = counts or count_terms(t for _, t in items if t)
         known = [(i, t, w) for i, t in items if t and (w := plain_words(t.encode()))]
         self.ids = [i for i, _, _ in known]
         self.parts = []
@@ -56,34 +80,61 @@ class ItemIndex:
             question, answer = question_and_answer(text)
             self.parts.append((shingles(words, shingle), set(plain_words(question.encode())), set(plain_words(answer.encode()))))
         self.longest = max((len(w) for _, _, w in known), default=1)
-        mean = sum(len(w) for _, _, w in known) / max(1, len(known))
         having = Counter(t for _, _, w in known for t in set(w))
-        rarity = {t: math.log(1 + (len(known) - n + 0.5) / (n + 0.5)) for t, n in having.items()}
-        self.terms = {t: k for k, t in enumerate(having)}
-        postings: list[list[tuple[int, float]]] = [[] for _ in having]
+        self.terms = {t: k for k, (t, _) in enumerate(having.most_common())}  # those with the longest lists first
+        postings: list[tuple[int, int, float]] = []
         for item, (_, _, words) in enumerate(known):
-            weights = {t: rarity[t] * n * (k1 + 1) / (n + k1 * (1 - b + b * len(words) / mean)) for t, n in Counter(words).items()}
+            room = k1 * (1 - b + b * len(words) / counts.mean_words)
+            weights = {t: self._rarity(counts, t) * n * (k1 + 1) / (n + room) for t, n in Counter(words).items()}
             own = sum(weights.values())
-            for t, weight in weights.items():
-                postings[self.terms[t]].append((item, weight / own))
-        self.postings = [(np.array([i for i, _ in p]), np.array([w for _, w in p])) for p in postings]
-        self.block_max = []
-        for items_, weights_ in self.postings:
-            blocks, first = np.unique(items_ // BLOCK_ITEMS, return_index=True)
-            self.block_max.append((blocks, np.maximum.reduceat(weights_, first)))
+            postings += [(self.terms[t], item, weight / own) for t, weight in weights.items()]
+        postings.sort()
+        columns = zip(*postings) if postings else ([], [], [])
+        term, self.items, self.weights = (np.array(c, kind) for c, kind in zip(columns, (np.int64, np.int64, float)))
+        #: A cut is named by its term and block; the last one is never asked for.
+        self.blocks = len(known) // BLOCK_ITEMS + 1
+        names, first = np.unique(term * self.blocks + self.items // BLOCK_ITEMS, return_index=True)
+        self.cuts, self.cut_blocks, self.starts = np.append(names, -1), names % self.blocks, np.append(first, len(term))
+        self.cut_most = np.append(np.maximum.reduceat(self.weights, first) if len(first) else [], 0.0)
+        self.first_cut = np.searchsorted(names, np.arange(len(self.terms) + 1) * self.blocks)
         #: The largest weight of each term, and 0 for words that no item has.
-        self.most = np.array([w.max() for _, w in self.postings] + [0.0])
+        self.most = np.append(np.maximum.reduceat(self.cut_most[:-1], self.first_cut[:-1]) if len(first) else [], 0.0)
+
+    @staticmethod
+    def _rarity(counts: TermCounts, term: bytes) -> float:
+        n = counts.having[term]
+        return math.log(1 + (counts.items - n + 0.5) / (n + 0.5))
 
     def above(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
-        """Every item whose score for these distinct terms reaches ``threshold``."""
-        blocks, bounds = (np.concatenate(x) for x in zip(*(self.block_max[t] for t in terms)))
-        open_blocks = np.flatnonzero(np.bincount(blocks, bounds) >= threshold - 1e-9)
-        if not len(open_blocks):
+        """Every item whose score for these distinct terms, in order, reaches ``threshold``.
+
+        The longest lists that cannot reach it together hold no pivot: an item has to be in one of the
+        others, so only their blocks are looked at. Postings are read only in blocks whose own largest
+        weights can reach the threshold."""
+        least = threshold - 1e-9
+        sums = np.cumsum(self.most[terms])
+        common = int(np.searchsorted(sums, least))
+        pivots = terms[common:]
+        cuts = _ranges(self.first_cut[pivots], self.first_cut[pivots + 1])
+        at = self.cut_blocks[cuts]
+        bounds = np.bincount(at, self.cut_most[cuts])
+        able = bounds >= least - (sums[common - 1] if common else 0)
+        blocks = np.flatnonzero(able)
+        if common and len(blocks):
+            names = terms[:common, None] * self.blocks + blocks
+            probed = np.searchsorted(self.cuts[:-1], names)
+            probed[self.cuts[probed] != names] = len(self.cut_blocks)
+            able[blocks] = still = bounds[blocks] + self.cut_most[probed].sum(axis=0) >= least
+            blocks, probed = blocks[still], probed[:, still]
+            cuts = np.append(cuts[able[at]], probed[probed < len(self.cut_blocks)])
+        else:
+            cuts = cuts[able[at]]
+        if not len(blocks):
             return []
-        items, weights = (np.concatenate(x) for x in zip(*(self.postings[t] for t in terms)))
-        inside = np.isin(items // BLOCK_ITEMS, open_blocks)
-        scores = np.bincount(items[inside], weights[inside])
-        return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= threshold - 1e-9)]
+        read = _ranges(self.starts[cuts], self.starts[cuts + 1])
+        block, place = np.divmod(self.items[read], BLOCK_ITEMS)
+        scores = np.bincount(np.searchsorted(blocks, block) * BLOCK_ITEMS + place, self.weights[read])
+        return [(int(blocks[p // BLOCK_ITEMS] * BLOCK_ITEMS + p % BLOCK_ITEMS), float(scores[p])) for p in np.flatnonzero(scores >= least)]
 
     def leaks(self, text: bytes | None, threshold: float, overlap: float, shingle: int) -> Iterator[tuple[int, float, float, int]]:
         """(item, score, shared shingles, first word of the passage) of each item found in a text."""
@@ -112,7 +163,7 @@ class ItemIndex:
                     shared = float(bool(runs & shingles(passage, n)))
                 if shared < overlap or any(len(part & there) < overlap * len(part) for part in (question, answer)):
                     continue
-                if item not in best or score > best[item][1]:
+                if item not in best or score > best[item][1] + 1e-9:  # the first of equally good passages
                     best[item] = (item, score, shared, at)
         yield from best.values()
 
@@ -123,7 +174,7 @@ def find_leaks(
     threshold: float = 0.8,
     overlap: float = 0.8,
     shingle: int = 5,
-    max_index_bytes: int = 64_000_000,
+    max_index_bytes: int = 16_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -135,22 +186,51 @@ def find_leaks(
     ``shingle``-word runs occur in the passage, and so do as many of the distinct words of its question
     and of its answer. Case and punctuation do not count. Null and empty texts and items match nothing;
     repeated documents each get their rows; an item id that comes with several texts can be found by
-    any of them. The items are sent to every worker, so more than ``max_index_bytes`` of text is
-    refused: find leaks for parts of such a benchmark one by one.
+    any of them.
+
+    The items are sent to every worker in parts of about ``max_index_bytes`` of text, and the documents are
+    read once for each part. Weights come from all items, whatever the parts.
     """
     known = items.where(F.col("text").isNotNull()).select(F.col(item_col).cast("long").alias("item_id"), "text").distinct()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_index_bytes:
-        raise ValueError(f"{size} bytes of test items are more than {max_index_bytes}")
-    index = documents.sparkSession.sparkContext.broadcast(ItemIndex([(r.item_id, r.text) for r in known.orderBy("item_id", "text").collect()], shingle))
+    parts = max(1, -(-size // max_index_bytes))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int"))
+    words = _item_words(known).groupBy("word").agg(F.count(F.lit(1)).alias("items"), F.sum("words").alias("words"), F.collect_set("part").alias("parts"))
+    whole = words.where("word is null").first()
+    n_items, n_words = (whole["items"], whole["words"]) if whole else (0, 0)
+    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+
+    def leaks_of(part: int) -> DataFrame:
+        own = known.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        having = {bytes(r["word"]): r["items"] for r in words.where(F.col("word").isNotNull() & F.array_contains("parts", part)).collect()}
+        counts = TermCounts(n_items, n_words / max(1, n_items), having)
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in own], shingle, counts))
+
+        def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = index.value
+            for batch in batches:
+                found = [(at, own.ids[i], *rest) for at, text in enumerate(batch.column(1)) for i, *rest in own.leaks(text.as_py(), threshold, overlap, shingle)]
+                at, item, score, shared, first = zip(*found) if found else ([],) * 5
+                ids = batch.column(0).take(pa.array(at, pa.int64()))
+                columns = [pa.array(item, pa.int64()), pa.array(score, pa.float64()), pa.array(shared, pa.float64()), pa.array(first, pa.int64())]
+                yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "item_id", "score", "overlap", "first_word"])
+
+        return rows.mapInArrow(tasks, "doc_id long, item_id long, score double, overlap double, first_word long")
+
+    return functools.reduce(DataFrame.union, map(leaks_of, range(parts)))
+
+
+def _item_words(items: DataFrame) -> DataFrame:
+    """``part`` and ``word`` for each distinct word of each item, and a row without a word for each item that
+    has any, with their number (``words``)."""
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = index.value
         for batch in batches:
-            rows = [(at, own.ids[i], *rest) for at, text in enumerate(batch.column(1)) for i, *rest in own.leaks(text.as_py(), threshold, overlap, shingle)]
-            at, item, score, shared, first = zip(*rows) if rows else ([],) * 5
-            ids = batch.column(0).take(pa.array(at, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(item, pa.int64()), pa.array(score, pa.float64()), pa.array(shared, pa.float64()), pa.array(first, pa.int64())], ["doc_id", "item_id", "score", "overlap", "first_word"])
-
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(tasks, "doc_id long, item_id long, score double, overlap double, first_word long")
+            out = []
+            for part, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if words := plain_words(text):
+                    out += [(part, None, len(words)), *((part, w, None) for w in set(words))]
+            columns = zip(*out) if out else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.int64()))], ["part", "word", "words"])
+
+    return items.select("part", F.col("text").cast("binary")).mapInArrow(tasks, "part int, word binary, words long")
