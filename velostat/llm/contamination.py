@@ -64,7 +64,8 @@ def count_terms(texts: Iterable[str]) -> TermCounts:
 def _ranges(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """All whole numbers from each ``begin`` up to its ``end``."""
     sizes = end - begin
-    return np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+    upto = sizes.cumsum()
+    return np.arange(upto[-1] if len(upto) else 0) + (begin - upto + sizes).repeat(sizes)
 
 
 class ItemIndex:
@@ -112,29 +113,31 @@ class ItemIndex:
         others, so only their blocks are looked at. Postings are read only in blocks whose own largest
         weights can reach the threshold."""
         least = threshold - 1e-9
-        sums = np.cumsum(self.most[terms])
-        common = int(np.searchsorted(sums, least))
+        sums = self.most[terms].cumsum()
+        common = int(sums.searchsorted(least))
         pivots = terms[common:]
         cuts = _ranges(self.first_cut[pivots], self.first_cut[pivots + 1])
         at = self.cut_blocks[cuts]
         bounds = np.bincount(at, self.cut_most[cuts])
         able = bounds >= least - (sums[common - 1] if common else 0)
-        blocks = np.flatnonzero(able)
-        if common and len(blocks):
+        blocks = able.nonzero()[0]
+        if not len(blocks):
+            return []
+        if common:
             names = terms[:common, None] * self.blocks + blocks
-            probed = np.searchsorted(self.cuts[:-1], names)
+            probed = self.cuts[:-1].searchsorted(names)
             probed[self.cuts[probed] != names] = len(self.cut_blocks)
             able[blocks] = still = bounds[blocks] + self.cut_most[probed].sum(axis=0) >= least
+            if not still.any():
+                return []
             blocks, probed = blocks[still], probed[:, still]
             cuts = np.append(cuts[able[at]], probed[probed < len(self.cut_blocks)])
         else:
             cuts = cuts[able[at]]
-        if not len(blocks):
-            return []
         read = _ranges(self.starts[cuts], self.starts[cuts + 1])
         block, place = np.divmod(self.items[read], BLOCK_ITEMS)
-        scores = np.bincount(np.searchsorted(blocks, block) * BLOCK_ITEMS + place, self.weights[read])
-        return [(int(blocks[p // BLOCK_ITEMS] * BLOCK_ITEMS + p % BLOCK_ITEMS), float(scores[p])) for p in np.flatnonzero(scores >= least)]
+        scores = np.bincount(blocks.searchsorted(block) * BLOCK_ITEMS + place, self.weights[read])
+        return [(int(blocks[p // BLOCK_ITEMS] * BLOCK_ITEMS + p % BLOCK_ITEMS), float(scores[p])) for p in (scores >= least).nonzero()[0]]
 
     def leaks(self, text: bytes | None, threshold: float, overlap: float, shingle: int) -> Iterator[tuple[int, float, float, int]]:
         """(item, score, shared shingles, first word of the passage) of each item found in a text."""
