@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from velostat.llm.components import connected_components
-from velostat.llm.simhash import at_anchors, near_duplicates
+from velostat.llm.simhash import at_anchors, near_duplicates, piece_masks
 
 
 def plain_fingerprint(text, shingle=4):
@@ -45,6 +45,12 @@ def test_near_fingerprints_meet_at_an_anchor():
         assert {r for r, _ in met} == set(range(300))
 
 
+def test_pieces_share_out_all_bits():
+    for pieces in (1, 2, 5, 7):
+        masks = [m % 2**64 for m in piece_masks(pieces)]
+        assert sum(masks) == 2**64 - 1 and sum(m.bit_count() for m in masks) == 64
+
+
 def test_groups_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     words = [f"W{i}é" for i in range(300)]
@@ -58,13 +64,14 @@ def test_groups_equal_brute_force(spark):
             texts.append(" ".join(copy))
     rows = [(1000 - i, t, 1) for i, t in enumerate(texts)]
     df = spark.createDataFrame([*rows, (1000, None, 2), (None, "x", 3)], "doc_id long, text string, node long")
-    found = near_duplicates(df.repartition(3), chunk=10).collect()
     values = {i: plain_fingerprint(t) for i, t, _ in rows}
     label = plain_components(values, lambda a, b: (a ^ b).bit_count() <= 4)
-    assert len(found) == len(rows) + 1
     assert len(set(label.values())) < len(texts) - 20
-    for r in found:
-        assert (r.fingerprint, r.component_id) == (f"{values[r.doc_id]:016x}", label[r.doc_id])
+    for chunk in (2, 20_000):
+        found = near_duplicates(df.repartition(3), chunk=chunk).collect()
+        assert len(found) == len(rows) + 1
+        for r in found:
+            assert (r.fingerprint, r.component_id) == (f"{values[r.doc_id]:016x}", label[r.doc_id])
     assert near_duplicates(df.where("false")).count() == 0
 
 

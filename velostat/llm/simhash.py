@@ -8,7 +8,9 @@ anchor, and is copied to every anchor where a fingerprint one bit away may live.
 fingerprints meets at an anchor, where the distance over all 64 bits is compared.
 
 Equal fingerprints are one node from the start. What leaves an anchor is a spanning forest of its
-links, never all pairs; crowded anchors are cut into pairs of chunks that go to different tasks.
+links, never all pairs. Crowded anchors are divided: of k + 1 pieces of two near fingerprints one is
+equal, so each fingerprint goes to one part of the anchor for each of its pieces. Parts that are still
+crowded are cut into pairs of chunks that go to different tasks.
 """
 
 from __future__ import annotations
@@ -124,6 +126,20 @@ def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
         label = new
 
 
+def piece_masks(pieces: int) -> list[int]:
+    """Masks, as signed 64-bit integers, that deal the 64 bits to ``pieces`` pieces in turn.
+
+    So every piece has bits of each block, also of those in which the fingerprints at an anchor differ."""
+    masks = [sum(1 << bit for bit in range(piece, 64, pieces)) for piece in range(pieces)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _more_than(rows: DataFrame, chunk: int) -> DataFrame:
+    """``anchor`` and ``chunks`` of the anchors with over ``chunk`` rows."""
+    sizes = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk)
+    return sizes.select("anchor", F.ceil(F.col("n") / chunk).cast("int").alias("chunks")).checkpoint()
+
+
 def _forest_at_anchors(max_distance: int):
     """For a group of rows (unit, lives there, bits, node): spanning forests of the near pairs."""
 
@@ -168,8 +184,8 @@ def near_duplicates(
     ``component_id`` is the smallest id that a document reaches over links. Null and empty texts, and
     texts of white space alone, have the fingerprint zero and are linked like any other. A text with
     fewer than ``shingle`` words is one shingle. Rows with a null id are left out; repeated rows give
-    repeated results. Anchors with more than ``chunk`` fingerprints are compared in
-    chunks, and a task compares the anchors of about ``rows_per_group`` documents at a time.
+    repeated results. Anchors with more than ``chunk`` fingerprints are divided, and a task compares the
+    anchors of about ``rows_per_group`` documents at a time; neither changes the result.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     marked = fingerprints(documents, shingle, id_col, text_col).where("doc_id is not null").checkpoint()
@@ -184,9 +200,11 @@ def near_duplicates(
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, home, bits[row], part.column(1).to_numpy()[row])], ["anchor", "home", "bits", "node"])
 
     spreaded = distinct.mapInArrow(spread, "anchor long, home boolean, bits long, node long")
-    sizes = spreaded.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk).select("anchor", F.ceil(F.col("n") / chunk).cast("int").alias("chunks"))
     # Only crowded anchors are listed; most rows find none and stay as they are.
-    cut = spreaded.join(sizes, "anchor", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    pieces = [F.xxhash64("anchor", F.lit(k), F.col("bits").bitwiseAND(F.lit(m))) for k, m in enumerate(piece_masks(max_distance + 1))]
+    parts_of = F.when(F.col("chunks").isNull(), F.array("anchor")).otherwise(F.array(*pieces))
+    divided = spreaded.join(_more_than(spreaded, chunk), "anchor", "left").select(F.explode(parts_of).alias("anchor"), "home", "bits", "node")
+    cut = divided.join(_more_than(divided, chunk), "anchor", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     own = F.pmod(F.xxhash64("bits"), F.col("chunks")).cast("int")
     every = F.sequence(F.lit(0), F.col("chunks") - 1)
     # A fingerprint that lives at the anchor meets every chunk of visitors; as a visitor it is in one.
