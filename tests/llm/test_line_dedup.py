@@ -46,8 +46,8 @@ def test_lines_equal_brute_force(spark):
     docs += [(70, None), (71, ""), (72, "\n\n"), (73, "x" * 50 + "\n" + "x" * 51 + "\nend"), (74, "\n".join(f"line number {i} of many" for i in range(0, 90000, 11111)))]
     schema = "doc_id long, text string, id string, line int, n_lines string"
     df = spark.createDataFrame([(d, t, "a", d, "b") for d, t in docs] + [(None, docs[0][1], None, 0, None)], schema)
-    for edits in (1, 2):
-        found = drop_repeated_lines(df.repartition(3), edits, 8).collect()
+    for edits, chunk in ((1, 20_000), (2, 20_000), (2, 3)):
+        found = drop_repeated_lines(df.repartition(3), edits, 8, chunk).collect()
         expected = plain(docs, edits, 8)
         assert len(found) == len(docs) + 1
         for r in found:

@@ -6,7 +6,8 @@ same place. Each line is listed under its segments, together with its length; ea
 those of its own substrings that could be a segment of a line as long as itself or a little shorter.
 Few lines find an entry that is not their own, and only for those is text brought together and the
 banded edit distance taken. A line asks only whether an earlier near line exists, so a large group of
-near lines never turns into all its pairs.
+near lines never turns into all its pairs. Where very many different lines share a segment, they are
+compared in pairs of chunks that go to different tasks.
 """
 
 from __future__ import annotations
@@ -75,8 +76,11 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """``id`` and ``check`` of each distinct line that has a near, unequal line before it."""
+def _near_lines(lines: DataFrame, edits: int, chunk: int) -> DataFrame:
+    """``id`` and ``check`` of each distinct line that has a near, unequal line before it.
+
+    Keys with over ``chunk`` lines are cut into units: a line that asks is in one row of a square of units,
+    and a line that is found in one column, so each pair meets in one unit."""
     listed, asked = keys(lines, edits, places_listed(edits)), keys(lines, edits, places_asked(edits))
     owners = listed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     hits = _sized(asked.join(owners, "key").where("id != low or id != high").select("key", "id").distinct())
@@ -85,19 +89,34 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     texts = lines.join(ids, "id", "left_semi").groupBy("id", "check").agg(F.min(F.struct("doc_id", "place", "line")).alias("first"))
     counts = {f"n_{c}": F.length("first.line") - F.length(F.translate("first.line", c, "")) for c in LETTERS}
     texts = texts.withColumns(counts).checkpoint()
+    crowded = hits.union(found).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > chunk)
+    crowded = _sized(crowded.select("key", F.ceil(F.col("n") / chunk).cast("int").alias("chunks")))
+
+    def in_units(rows: DataFrame, own: str, every: str) -> DataFrame:
+        chunks = F.coalesce("chunks", F.lit(1))
+        placed = rows.join(texts, "id").join(crowded, "key", "left").withColumn(own, F.pmod("id", chunks).cast("int"))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), chunks - 1))).drop("chunks")
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        a, b = (rows.join(texts, "id").alias(name) for rows, name in ((left, "a"), (right, "b")))
+        a, b = in_units(left, "row", "column").alias("a"), in_units(right, "column", "row").alias("b")
+        same = (F.col("a.key") == F.col("b.key")) & (F.col("a.row") == F.col("b.row")) & (F.col("a.column") == F.col("b.column"))
         earlier = F.struct("b.first.doc_id", "b.first.place") < F.struct("a.first.doc_id", "a.first.place")
         # An edit changes the counts of two letters by one at most.
         alike = sum((F.abs(F.col(f"a.n_{c}") - F.col(f"b.n_{c}")) for c in LETTERS), F.lit(0)) <= 2 * edits
         close = F.levenshtein("a.first.line", "b.first.line", edits) >= 0
-        return a.join(b, (F.col("a.key") == F.col("b.key")) & earlier & alike & close, "left_semi").select("id", "check")
+        return a.join(b, same & earlier & alike & close, "left_semi").select("id", "check")
 
     return near(hits, found).union(near(found, hits)).distinct()
 
 
-def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame,
+    edits: int = 2,
+    min_chars: int = 20,
+    chunk: int = 20_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
     """The documents without the lines that a text before them has already; adds ``n_lines`` and
     ``n_removed``.
 
@@ -107,7 +126,8 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     on what is left. Empty lines always stay. Every document stays too, with the empty text if all its
     lines went; a null text stays null, with no lines. Rows with a null id are returned unchanged and do
     not count as earlier. Repeated rows are the same text in the same place, so neither removes the other.
-    All columns are kept; ones named ``n_lines`` or ``n_removed`` are replaced.
+    All columns are kept; ones named ``n_lines`` or ``n_removed`` are replaced. ``chunk`` bounds how many
+    different lines with a common segment one task compares; it does not change the result.
     """
     if min_chars <= 2 * edits:
         raise ValueError("min_chars must be over twice the number of edits")
@@ -118,11 +138,12 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 2, min_chars: int = 2
     wide, other = F.xxhash64("line"), F.hash("line").cast("long").bitwiseAND(0xFFFFFFFF)
     check = F.shiftleft(wide.bitwiseAND(0xFFFF), 32).bitwiseOR(other)
     lines = lines.where("line <> ''").withColumn("id", F.shiftrightunsigned(wide, 16)).withColumn("check", check)
-    near = _near_lines(lines.where(F.length("line") >= min_chars), edits).withColumn("near", F.lit(True))
+    near = _near_lines(lines.where(F.length("line") >= min_chars), edits, chunk).withColumn("near", F.lit(True))
     place = F.struct("doc_id", "place")
     firsts = lines.groupBy("id", "check").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     # Only lines that occur at several places, or near an earlier one, can lose an occurrence.
-    repeated = firsts.join(near, ["id", "check"], "left").where("n > 1 or near")
+    # They are written first: only then can Spark split the partition of a very common line in the next join.
+    repeated = firsts.join(near, ["id", "check"], "left").where("n > 1 or near").checkpoint()
     gone = lines.select("id", "check", "doc_id", "place").join(repeated, ["id", "check"]).where(F.col("near").isNotNull() | (place != F.col("first")))
     gone = gone.groupBy("doc_id").agg(F.collect_set("place").alias("_gone")).withColumnRenamed("doc_id", "_doc")
 
