@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from velostat.operators.joins import broadcast_if_small
-from velostat.sources.tables import ORDERLINES_SCHEMA
+from velostat.sources.tables import BIKES_SCHEMA, BIKESHOPS_SCHEMA, ORDERLINES_SCHEMA
 from velostat.streaming import orderlines as stream
 
 DAY = dt.datetime(2014, 3, 1)
@@ -46,3 +49,34 @@ def test_wide_rows_are_not_broadcast(spark):
     assert not is_broadcast(broadcast_if_small(texts, max_bytes=50_000))
     assert not is_broadcast(broadcast_if_small(texts, max_rows=99))
     assert is_broadcast(broadcast_if_small(texts.where("false"), max_bytes=1))
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Runs a job over one more delivery of made-up lines; each call restarts the job."""
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    bikes = spark.createDataFrame([(3, "Alpha", "Road - Elite Road - Carbon", 10.0)], BIKES_SCHEMA)
+    shops = spark.createDataFrame([(1, "One", "Town, State"), (2, "Two", "Town, State")], BIKESHOPS_SCHEMA)
+
+    def run(job, read, rows):
+        ordered = [tuple(r[c] for c in ORDERLINES_SCHEMA.names) for r in rows]
+        spark.createDataFrame(ordered, ORDERLINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        job(spark, landing, bikes, shops, out, checkpoint)
+        assert not os.path.exists(f"{checkpoint}/state"), "all lines are held in memory"
+        return read(spark, out).collect()
+
+    return run
+
+
+FIRST = [line("march.xlsx", i) for i in range(1, 5)]
+# Line 1 sent again later: for more, by another shop, without a quantity; and a version older than all.
+MORE = line("april.xlsx", 1, 5.0) | {"loaded_at": DAY + dt.timedelta(30)}
+MOVED = line("may.xlsx", 1, 5.0) | {"loaded_at": DAY + dt.timedelta(60), "customer_id": 1}
+EMPTY = line("june.xlsx", 1, None) | {"loaded_at": DAY + dt.timedelta(90)}
+OLDER = line("february.xlsx", 1, 9.0) | {"loaded_at": DAY - dt.timedelta(30)}
+
+
+def test_monthly_sales_follow_the_newest_version(deliver):
+    steps = [(FIRST, 40.0), ([MORE, MORE], 80.0), ([OLDER], 80.0), ([MORE], 80.0), ([EMPTY], 30.0), ([MOVED], 30.0)]
+    for rows, sales in steps:
+        assert [tuple(r) for r in deliver(stream.run_monthly_sales, stream.read_monthly_sales, rows)] == [(DAY.date(), sales)]
