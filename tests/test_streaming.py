@@ -80,3 +80,9 @@ def test_monthly_sales_follow_the_newest_version(deliver):
     steps = [(FIRST, 40.0), ([MORE, MORE], 80.0), ([OLDER], 80.0), ([MORE], 80.0), ([EMPTY], 30.0), ([MOVED], 30.0)]
     for rows, sales in steps:
         assert [tuple(r) for r in deliver(stream.run_monthly_sales, stream.read_monthly_sales, rows)] == [(DAY.date(), sales)]
+
+
+def test_current_versions_are_the_newest(deliver):
+    for rows, quantity in [(FIRST, 1.0), ([MORE, MORE], 5.0), ([OLDER], 5.0), ([EMPTY], None), ([MOVED], None)]:
+        found = deliver(stream.run_current_versions, stream.read_current_versions, rows)
+        assert {r.order_id: r.quantity for r in found} == {1: quantity, 2: 1.0, 3: 1.0, 4: 1.0}
