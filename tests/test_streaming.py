@@ -86,3 +86,9 @@ def test_current_versions_are_the_newest(deliver):
     for rows, quantity in [(FIRST, 1.0), ([MORE, MORE], 5.0), ([OLDER], 5.0), ([EMPTY], None), ([MOVED], None)]:
         found = deliver(stream.run_current_versions, stream.read_current_versions, rows)
         assert {r.order_id: r.quantity for r in found} == {1: quantity, 2: 1.0, 3: 1.0, 4: 1.0}
+
+
+def test_a_line_moves_to_another_shop(deliver):
+    for rows, totals in [(FIRST, {2: (4, 40.0)}), ([MOVED], {1: (1, 50.0), 2: (3, 30.0)}), ([MORE], {1: (1, 50.0), 2: (3, 30.0)}), ([EMPTY], {2: (3, 30.0)})]:
+        found = deliver(stream.run_shop_revenue, stream.read_shop_revenue, rows)
+        assert {r.customer_id: (r.lines, r.revenue) for r in found} == totals
