@@ -92,3 +92,9 @@ def test_a_line_moves_to_another_shop(deliver):
     for rows, totals in [(FIRST, {2: (4, 40.0)}), ([MOVED], {1: (1, 50.0), 2: (3, 30.0)}), ([MORE], {1: (1, 50.0), 2: (3, 30.0)}), ([EMPTY], {2: (3, 30.0)})]:
         found = deliver(stream.run_shop_revenue, stream.read_shop_revenue, rows)
         assert {r.customer_id: (r.lines, r.revenue) for r in found} == totals
+
+
+def test_top_customers_follow_the_newest_version(deliver):
+    for rows, revenues in [(FIRST, {"Two": 40.0}), ([MOVED], {"One": 50.0, "Two": 30.0}), ([OLDER, EMPTY], {"Two": 30.0})]:
+        found = deliver(stream.run_top_customers, stream.read_top_customers, rows)
+        assert {r.bikeshop_name: r.revenue for r in found if r.revenue} == revenues
