@@ -92,6 +92,14 @@ def test_a_merge_rewrites_only_the_buckets_of_its_orders(spark, tmp_path):
     assert len(log["f0.xlsx"]) > 1 and len(log["f1.xlsx"]) == len(log["f2.xlsx"]) == 1
 
 
+def test_a_month_of_new_orders_touches_few_buckets(spark, tmp_path):
+    _, bikes, shops = _tables(spark)
+    # A made-up month of 100,000 orders, one of a thousand of them delivered.
+    rows = [("f0.xlsx", i, 1000 * i, 1, D, 10, 1, 1.0, T0) for i in range(100)]
+    assert merge_files(spark, spark.createDataFrame(rows, ORDERLINES_SCHEMA), bikes, shops, str(tmp_path)).count() == 100
+    assert [len(r.state) for r in spark.read.parquet(f"{tmp_path}/merge_log").collect()] == [1]
+
+
 def test_replaced_tables_are_noticed(spark, tmp_path):
     delivered, bikes, shops = _tables(spark)
     folder = str(tmp_path)
