@@ -98,3 +98,12 @@ def test_top_customers_follow_the_newest_version(deliver):
     for rows, revenues in [(FIRST, {"Two": 40.0}), ([MOVED], {"One": 50.0, "Two": 30.0}), ([OLDER, EMPTY], {"Two": 30.0})]:
         found = deliver(stream.run_top_customers, stream.read_top_customers, rows)
         assert {r.bikeshop_name: r.revenue for r in found if r.revenue} == revenues
+
+
+def test_stored_files_do_not_grow_with_the_workbooks(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    rows = [tuple(line(f"{i}.xlsx", 1)[c] for c in ORDERLINES_SCHEMA.names) for i in range(100)]
+    spark.createDataFrame(rows, ORDERLINES_SCHEMA).coalesce(1).write.parquet(landing)
+    stream.run_ingest(spark, landing, out, checkpoint)
+    stored = stream.read_ingested(spark, out)
+    assert stored.count() == 100 and len(stored.inputFiles()) <= 8
