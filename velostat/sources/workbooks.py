@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from velostat.operators.joins import broadcast_if_small
-from velostat.operators.orderlines import ORDERLINE_COLUMNS
+from velostat.operators.orderlines import ORDERLINE_COLUMNS, spread
 
 LOG_COLUMNS = [
     "source_file",
@@ -88,6 +88,7 @@ def ingest_files(
         new = new.join(broadcast_if_small(log.select("source_file").distinct()), "source_file", "left_anti")
         if new.isEmpty():
             return log.select(*LOG_COLUMNS)
+    new = spread(new, "source_file", "row_index")
     product = broadcast_if_small(bikes.select(F.col("bike_id").alias("_bike")))
     shop = broadcast_if_small(bikeshops.select(F.col("bikeshop_id").alias("_shop")))
     checked = new.join(product, new["product_id"] == F.col("_bike"), "left").join(
@@ -101,11 +102,14 @@ def ingest_files(
     rows_path = os.path.join(out_dir, "rows")
     flagged.write.mode("append").partitionBy("batch", "accepted").parquet(rows_path)
     written = spark.read.parquet(rows_path).where(F.col("batch") == batch)
-    summary = written.groupBy("source_file").agg(
+    distinct = spread(written, "source_file", "row_index").groupBy(*ORDERLINE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"), F.count("reason").alias("rejected")
+    )
+    summary = distinct.groupBy("source_file").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_distinct(F.struct(*ORDERLINE_COLUMNS)).alias("distinct_rows"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("rejected_rows"),
+        F.sum("copies").alias("rows_read"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("rejected").alias("rejected_rows"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
