@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from velostat.operators import orderlines
+from velostat.plans import quality
 from velostat.sources.tables import BIKES_SCHEMA, BIKESHOPS_SCHEMA, ORDERLINES_SCHEMA
 from velostat.sources.workbooks import ingest_files
 
@@ -29,6 +30,16 @@ def folder(spark, tmp_path, monkeypatch):
     return str(tmp_path)
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_lines_are_found_in_bounded_shares(spark, folder):
+    found = quality.duplicate_orderlines(spark, folder)
+    assert "REPARTITION_BY_NUM" in plan(found) and ", 22)" in plan(found)
+    assert sorted((r.row_index, r.copies) for r in found.collect()) == [(i, 2) for i in range(10)]
+
+
 def test_a_load_writes_bounded_shares(spark, folder):
     tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("orderlines", "bikes", "bikeshops")]
     log = {r.source_file: r for r in ingest_files(spark, *tables, f"{folder}/out").collect()}

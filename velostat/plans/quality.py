@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from velostat.functions.dates import month_number
 from velostat.operators.joins import broadcast_if_small, star_join
-from velostat.operators.orderlines import KEY, ORDERLINE_COLUMNS, has_key, rejected_lines
+from velostat.operators.orderlines import KEY, ORDERLINE_COLUMNS, has_key, rejected_lines, spread
 from velostat.plans.wide import CURRENT_VERSIONS_CTE
 from velostat.sources.tables import read_bikes, read_bikeshops, read_orderlines
 
 
 def duplicate_orderlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered more than once (equal in every column) with their number of copies."""
-    ol = read_orderlines(spark, data_dir)
+    ol = spread(read_orderlines(spark, data_dir), "source_file", "row_index")
     copies = ol.groupBy(*ORDERLINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return copies.select("source_file", "row_index", "order_id", "order_line", "copies")
 
