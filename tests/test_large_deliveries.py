@@ -40,6 +40,16 @@ def test_repeated_lines_are_found_in_bounded_shares(spark, folder):
     assert sorted((r.row_index, r.copies) for r in found.collect()) == [(i, 2) for i in range(10)]
 
 
+def test_quality_report_shuffles_the_lines_once(spark, folder):
+    report = quality.orderline_quality_report(spark, folder)
+    assert plan(report).count("Exchange hashpartitioning") == 1
+    counts = {r.check_name: r.row_count for r in report.collect()}
+    assert counts == {
+        "raw_rows": 212, "repeated_rows": 10, "resent_keys": 1, "null_order_date": 1, "null_customer_id": 0, "null_product_id": 0,
+        "null_quantity": 1, "negative_quantity": 1, "unknown_customer": 0, "unknown_product": 1, "late_rows": 0,
+    }
+
+
 def test_a_load_writes_bounded_shares(spark, folder):
     tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("orderlines", "bikes", "bikeshops")]
     log = {r.source_file: r for r in ingest_files(spark, *tables, f"{folder}/out").collect()}

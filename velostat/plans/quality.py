@@ -73,47 +73,37 @@ QUALITY_CHECKS = [
 def orderline_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per check with the number of rows (or keys) it finds; zero when clean.
 
-    One shuffle groups the raw rows into distinct rows with their number of copies; every check
-    over distinct rows, and the raw and repeated counts, come from a single aggregate of that
-    table. Re-sent keys are non-null ``(order_id, order_line)`` pairs with more than one distinct
-    row, counted from the same distinct rows.
+    One shuffle brings all rows of a line together. There they are grouped into distinct rows with their number
+    of copies, and these into lines, so every check comes from sums over the lines. Re-sent keys are non-null
+    ``(order_id, order_line)`` pairs with more than one distinct row.
     """
-    ol = read_orderlines(spark, data_dir)
-    copies = ol.groupBy(*ORDERLINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Rows without an order number are dealt by their row number instead of all to one task.
+    dealt = read_orderlines(spark, data_dir).withColumn("_order", F.coalesce("order_id", "row_index"))
+    ol = spread(dealt, "_order", "order_line")
+    copies = ol.groupBy("_order", *ORDERLINE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     shops = broadcast_if_small(read_bikeshops(spark, data_dir).select(F.col("bikeshop_id").alias("_shop")))
     bikes = broadcast_if_small(read_bikes(spark, data_dir).select(F.col("bike_id").alias("_bike")))
     flagged = copies.join(shops, copies["customer_id"] == F.col("_shop"), "left").join(
         bikes, copies["product_id"] == F.col("_bike"), "left"
     )
-
-    def n(cond) -> F.Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
-    counts = flagged.agg(
-        F.sum("_copies").cast("long").alias("raw_rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        n(F.col("order_date").isNull()).alias("null_order_date"),
-        n(F.col("customer_id").isNull()).alias("null_customer_id"),
-        n(F.col("product_id").isNull()).alias("null_product_id"),
-        n(F.col("quantity").isNull()).alias("null_quantity"),
-        n(F.col("quantity") < 0).alias("negative_quantity"),
-        n(F.col("customer_id").isNotNull() & F.col("_shop").isNull()).alias("unknown_customer"),
-        n(F.col("product_id").isNotNull() & F.col("_bike").isNull()).alias("unknown_product"),
-        n(F.col("order_date").isNotNull() & (months_late() >= 1)).alias("late_rows"),
-    )
-    names = [c for c in QUALITY_CHECKS if c != "resent_keys"]
-    stacked = counts.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).alias("row_count")) for c in names]))
+    found = {
+        "null_order_date": F.col("order_date").isNull(),
+        "null_customer_id": F.col("customer_id").isNull(),
+        "null_product_id": F.col("product_id").isNull(),
+        "null_quantity": F.col("quantity").isNull(),
+        "negative_quantity": F.col("quantity") < 0,
+        "unknown_customer": F.col("customer_id").isNotNull() & F.col("_shop").isNull(),
+        "unknown_product": F.col("product_id").isNotNull() & F.col("_bike").isNull(),
+        "late_rows": F.col("order_date").isNotNull() & (months_late() >= 1),
+    }
+    lines = flagged.groupBy("_order", *KEY).agg(
+        F.sum("_copies").alias("raw_rows"), F.count(F.lit(1)).alias("_versions"), *[F.count_if(c).alias(name) for name, c in found.items()]
     )
-    resent = (
-        copies.where(has_key(copies))
-        .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("_versions") > 1)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit("resent_keys").alias("check_name"), F.col("row_count").cast("long"))
+    resent = has_key(lines) & (F.col("_versions") > 1)
+    counts = lines.withColumns({"repeated_rows": F.col("raw_rows") - F.col("_versions"), "resent_keys": resent.cast("long")}).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_CHECKS]
     )
-    return stacked.select("check_name", F.col("row_count").cast("long")).unionByName(resent)
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("row_count")) for c in QUALITY_CHECKS])))
 
 
 # ---------------------------------------------------------------------------------------------
