@@ -107,3 +107,9 @@ def test_stored_files_do_not_grow_with_the_workbooks(spark, tmp_path):
     stream.run_ingest(spark, landing, out, checkpoint)
     stored = stream.read_ingested(spark, out)
     assert stored.count() == 100 and len(stored.inputFiles()) <= 8
+
+
+def test_stored_versions_have_only_what_the_totals_need(spark, deliver, tmp_path):
+    deliver(stream.run_monthly_sales, stream.read_monthly_sales, FIRST)
+    stored = spark.read.parquet(str(tmp_path / "out" / "versions")).drop("batch_id", "bucket")
+    assert stored.columns == ["order_id", "order_line", "loaded_at", "source_file", "row_index", "year_month", "value"]
